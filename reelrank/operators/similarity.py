@@ -105,7 +105,11 @@ def similar_to_profiles(vectors: DataFrame, profiles: DataFrame, k: int = 15) ->
     order). Returns ``qid, rank, movieId, content_score``.
     """
     reps = signature_representatives(vectors, k)
-    q = profiles.select("qid", "qvec", F.lit(k).alias("qk"), F.lit(None).cast("long").alias("qexcl"))
+    # Item vectors are unit or zero, so scaling the profile to unit length
+    # turns its dot products into cosines; a zero profile stays zero.
+    norm = F.sqrt(F.aggregate("qvec", F.lit(0.0), lambda acc, x: acc + x * x))
+    unit = F.when(norm > 0, F.transform("qvec", lambda x: x / norm)).otherwise(F.col("qvec"))
+    q = profiles.select("qid", unit.alias("qvec"), F.lit(k).alias("qk"), F.lit(None).cast("long").alias("qexcl"))
     ranked = top_k_by_dot(q, _as_items(reps, exclude=False), round_ranking=True, rank_slack=_SLACK)
     return ranked.select("qid", "rank", F.col("iid").alias("movieId"), F.col("score").alias("content_score"))
 
