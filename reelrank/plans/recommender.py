@@ -22,7 +22,7 @@ from reelrank.operators import hybrid as hy
 from reelrank.operators import ratings as ra
 from reelrank.operators import requests as rq
 from reelrank.operators import similarity as si
-from reelrank.sources import tables
+from reelrank.sources import csv_io, tables
 
 
 # --- ingest ------------------------------------------------------------------
@@ -192,3 +192,23 @@ def hybrid_als(spark: SparkSession, data_dir: str) -> DataFrame:
     catalogue_cands = cands.join(vectors.select("movieId"), "movieId", "left_semi")
     out = hybrid_ranking(catalogue_cands, vectors)
     return session.write_table(out, session.run_folder(spark, "hybrid_als"))
+
+
+# --- CSV files ---------------------------------------------------------------
+
+def catalogue_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write catalogue and ratings as headed CSV, read both back with schemas.
+
+    Raises if the ratings do not come back unchanged; returns the catalogue
+    as read back.
+    """
+    folder = session.run_folder(spark, "catalogue_csv")
+    movies = tables.movies(spark, data_dir)
+    ratings = tables.ratings(spark, data_dir)
+    csv_io.write_csv(movies, f"{folder}/movies")
+    csv_io.write_csv(ratings, f"{folder}/ratings")
+    ratings_back = csv_io.read_ratings_csv(spark, f"{folder}/ratings")
+    lost = ratings.exceptAll(ratings_back).limit(1).count() + ratings_back.exceptAll(ratings).limit(1).count()
+    if lost:
+        raise ValueError("ratings changed in the CSV round trip")
+    return csv_io.read_movies_csv(spark, f"{folder}/movies")

@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 MOVIES_SCHEMA = "movieId bigint, title string, genres string"
 RATINGS_SCHEMA = "userId bigint, movieId bigint, rating double, rated_at timestamp"
 
-_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true"}
+# The writer trims fields by default; leading and trailing spaces are data.
+_OPTIONS = {
+    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

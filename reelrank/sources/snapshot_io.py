@@ -22,8 +22,10 @@ SNAPSHOT_RECORD_SCHEMA = (
 _PARTS = ("year", "month", "day")
 
 
-def _records(snap: DataFrame) -> DataFrame:
-    return snap.select("id", "title", "original_language", "vote_average", "release_date", "popularity", "genres")
+def _records(snap: DataFrame, *extra: str) -> DataFrame:
+    return snap.select(
+        "id", "title", "original_language", "vote_average", "release_date", "popularity", "genres", *extra
+    )
 
 
 def publish_days(snap: DataFrame, root: str) -> None:
@@ -32,13 +34,11 @@ def publish_days(snap: DataFrame, root: str) -> None:
     Each day present in ``snap`` replaces that day's folder; other days
     under ``root`` stay as they are.
     """
-    padded = snap.select(
-        "*",
-        F.lpad(F.year("run_date").cast("string"), 4, "0").alias("_y"),
-        F.lpad(F.month("run_date").cast("string"), 2, "0").alias("_m"),
-        F.lpad(F.dayofmonth("run_date").cast("string"), 2, "0").alias("_d"),
-    )
-    out = _records(padded).withColumns({"year": padded["_y"], "month": padded["_m"], "day": padded["_d"]})
+    out = _records(snap.withColumns({
+        "_year": F.lpad(F.year("run_date").cast("string"), 4, "0"),
+        "_month": F.lpad(F.month("run_date").cast("string"), 2, "0"),
+        "_day": F.lpad(F.dayofmonth("run_date").cast("string"), 2, "0"),
+    }), "_year", "_month", "_day").withColumnsRenamed({"_year": "year", "_month": "month", "_day": "day"})
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
