@@ -17,6 +17,19 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path to give a file stream source for one table.
+
+    A table stored as a folder of files is streamed from the folder. A
+    table stored as a single local file is named by a glob that matches
+    just that file, since a stream source needs a folder or a pattern.
+    """
+    path = table_path(data_dir, name)
+    if os.path.isfile(path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table of ``data_dir`` by name."""
     return spark.read.parquet(table_path(data_dir, name))
