@@ -212,3 +212,25 @@ def catalogue_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     if lost:
         raise ValueError("ratings changed in the CSV round trip")
     return csv_io.read_movies_csv(spark, f"{folder}/movies")
+
+
+# --- catalogue statistics ------------------------------------------------------
+
+def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalogue movie: number, mean and spread of its current ratings.
+
+    Built on the current-rating table (one valid, latest rating per user and
+    movie), so re-ratings and repeated rows do not inflate the counts.
+    Movies nobody rated appear with a count of 0.
+    """
+    current = ra.current_ratings(tables.ratings(spark, data_dir))
+    stats = current.groupBy("movieId").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.avg("rating").alias("mean_rating"),
+        F.stddev_samp("rating").alias("stddev_rating"),
+        F.max("rated_at").alias("last_rated_at"),
+    )
+    return tables.movies(spark, data_dir).select("movieId", "title").join(stats, "movieId", "left").select(
+        "movieId", "title", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"),
+        "mean_rating", "stddev_rating", "last_rated_at",
+    )

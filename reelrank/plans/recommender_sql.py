@@ -144,3 +144,11 @@ CATALOGUE_CSV_ROUND_TRIP = "SELECT movieId, title, genres FROM movies"
 # above plus helpers over ``user_factors(id, features)`` and
 # ``item_factors(id, features)`` views.
 FEATURES_CTE = _FEATURES
+
+MOVIE_RATING_STATS = f"""
+WITH current AS ({RATINGS_INGEST})
+SELECT m.movieId, m.title, coalesce(count(c.rating), 0) AS n_ratings, avg(c.rating) AS mean_rating,
+       stddev_samp(c.rating) AS stddev_rating, max(c.rated_at) AS last_rated_at
+FROM movies m LEFT JOIN current c USING (movieId)
+GROUP BY m.movieId, m.title
+"""
