@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelrank import session
 from reelrank.functions.scoring import rank_key
 
 # Ship this module's task code with the job, so executors need not have
@@ -90,8 +91,20 @@ def _block_winners(q: pd.DataFrame, it: pd.DataFrame, slack: float) -> pd.DataFr
                          "iid": np.concatenate(out_i), "score": np.concatenate(out_s)})
 
 
-def _blocks(n_rows: int, rows_per_block: int) -> int:
-    return max(1, math.ceil(n_rows / rows_per_block))
+def block_grid(n_queries: int, n_items: int, pairs_per_task: int, min_tasks: int) -> tuple[int, int]:
+    """Numbers of query and item blocks for a balanced grid.
+
+    The grid has about ``n_queries * n_items / pairs_per_task`` cells (at
+    least ``min_tasks``, for parallelism). Its shape follows the sides'
+    sizes, which keeps the rows copied to the grid, ``n_queries *
+    item_blocks + n_items * query_blocks``, near its minimum.
+    """
+    if n_queries == 0 or n_items == 0:
+        return 1, 1
+    cells = max(min_tasks, math.ceil(n_queries * n_items / pairs_per_task))
+    query_blocks = min(n_queries, max(1, round(math.sqrt(cells * n_queries / n_items))))
+    item_blocks = min(n_items, max(1, math.ceil(cells / query_blocks)))
+    return query_blocks, item_blocks
 
 
 def top_k_by_dot(
@@ -99,8 +112,7 @@ def top_k_by_dot(
     items: DataFrame,
     *,
     rank_slack: float = 0.0,
-    query_block_rows: int = 1024,
-    item_block_rows: int = 16384,
+    pairs_per_task: int = 1 << 26,
     n_query_blocks: int | None = None,
     n_item_blocks: int | None = None,
     round_ranking: bool = False,
@@ -111,15 +123,20 @@ def top_k_by_dot(
     ``items``: ``iid bigint, ivec array<double>, iexcl bigint``.
     An item is skipped for a query when both exclusion keys are equal and
     not null. Each query gets its own ``qk``; ``qk <= 0`` gives no rows.
+    Each task scores about ``pairs_per_task`` query-item pairs.
 
     Returns ``qid, rank, iid, score``: ranks 1 to ``qk`` by score
     descending (rounded for ranking when ``round_ranking``), then ``iid``.
     """
-    queries = queries.where(F.col("qk") > 0)
-    if n_query_blocks is None:
-        n_query_blocks = _blocks(queries.count(), query_block_rows)
-    if n_item_blocks is None:
-        n_item_blocks = _blocks(items.count(), item_block_rows)
+    # Both sides are written out first: sizing the grid then costs no
+    # recomputation, and retried scoring tasks re-read stable inputs.
+    spark = queries.sparkSession
+    folder = session.run_folder(spark, "top_k_by_dot")
+    queries = session.write_table(queries.where(F.col("qk") > 0), f"{folder}/queries")
+    items = session.write_table(items, f"{folder}/items")
+    if n_query_blocks is None or n_item_blocks is None:
+        parallelism = spark.sparkContext.defaultParallelism
+        n_query_blocks, n_item_blocks = block_grid(queries.count(), items.count(), pairs_per_task, parallelism)
     slack = rank_slack if round_ranking else 0.0
 
     q_rep = queries.select(

@@ -124,8 +124,14 @@ def similar_all_movies_approx(spark: SparkSession, data_dir: str, k: int = 15) -
 # --- collaborative and hybrid from factor tables ------------------------------
 
 def candidates(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """Flat top-10 candidates per user, ``userId, rank, movieId, als_score``."""
-    return co.top_candidates(user_factors, item_factors)
+    """Flat top-10 candidates per user, ``userId, rank, movieId, als_score``.
+
+    Written as a table and read back: seeds, profiles and the final ranking
+    all reuse it without scoring again.
+    """
+    spark = user_factors.sparkSession
+    cands = co.top_candidates(user_factors, item_factors)
+    return session.write_table(cands, session.run_folder(spark, "candidates"))
 
 
 def hybrid_ranking(cands: DataFrame, vectors: DataFrame, top_n: int | None = 10) -> DataFrame:
@@ -169,7 +175,7 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _trained_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     users, items = co.split_factors(als_factors(spark, data_dir))
-    return session.write_table(co.top_candidates(users, items), session.run_folder(spark, "als_candidates"))
+    return candidates(users, items)
 
 
 def als_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
