@@ -61,7 +61,8 @@ def _block_winners(q: pd.DataFrame, it: pd.DataFrame, slack: float) -> pd.DataFr
         qid = part["qid"].to_numpy(dtype=np.int64)
         qmat = np.stack(part["qvec"].to_numpy()).astype(np.float64)
         qex = part["qexcl"].fillna(_NO_KEY).to_numpy(dtype=np.int64)
-        k_row = np.minimum(part["qk"].to_numpy(dtype=np.int64), n_items)
+        k_asked = part["qk"].to_numpy(dtype=np.int64)
+        k_row = np.minimum(k_asked, n_items)
         scores = qmat @ imat.T
         excluded = (qex[:, None] == iex[None, :]) & (qex[:, None] != _NO_KEY)
         scores[excluded] = -np.inf
@@ -82,7 +83,7 @@ def _block_winners(q: pd.DataFrame, it: pd.DataFrame, slack: float) -> pd.DataFr
         group_start = np.maximum.accumulate(np.where(new_group, idx, 0))
         sel = (idx - group_start) < k_row[rows]
         out_q.append(qid[rows[sel]])
-        out_k.append(k_row[rows[sel]].astype(np.int32))
+        out_k.append(k_asked[rows[sel]].astype(np.int32))
         out_i.append(iid[cols[sel]])
         out_s.append(vals[sel])
     if not out_q:

@@ -75,3 +75,19 @@ def test_nest_and_flatten_round_trip(spark):
                                   "userId long, rank int, movieId long, als_score float")
     flat = co.flatten_candidates(co.nest_candidates(cands))
     assert sorted(map(tuple, flat.collect())) == sorted(map(tuple, cands.collect()))
+
+
+def test_scorer_grid_does_not_change_results(spark):
+    from reelrank.operators.topk import top_k_by_dot
+
+    # Made-up vectors with ties; the same query run on several grids.
+    q = spark.createDataFrame([(u, [float(u % 3), 1.0], 7, None) for u in range(20)],
+                              "qid long, qvec array<double>, qk int, qexcl long")
+    it = spark.createDataFrame([(i, [float(i % 4), float(i % 2)], None) for i in range(50)],
+                               "iid long, ivec array<double>, iexcl long")
+    results = [
+        sorted(map(tuple, top_k_by_dot(q, it, n_query_blocks=a, n_item_blocks=b).collect()))
+        for a, b in [(1, 1), (3, 5), (20, 50)]
+    ]
+    assert results[0] == results[1] == results[2]
+    assert len(results[0]) == 20 * 7
