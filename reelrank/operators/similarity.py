@@ -88,11 +88,12 @@ def similar_to_movies(
             reps.groupBy("signature", "title_key").count().where(F.col("count") > margin)
             .select(F.col("title_key").alias("qexcl")).distinct()
         )
-        common = top_k_by_dot(q.join(crowded, "qexcl", "left_anti"), _as_items(reps),
+        rare_q = q.join(crowded, "qexcl", "left_semi")
+        ranked = top_k_by_dot(q.join(crowded, "qexcl", "left_anti"), _as_items(reps),
                               round_ranking=True, rank_slack=_SLACK)
-        rare = top_k_by_dot(q.join(crowded, "qexcl", "left_semi"), _as_items(vectors),
-                            round_ranking=True, rank_slack=_SLACK)
-        ranked = common.unionByName(rare)
+        if not rare_q.isEmpty():
+            rare = top_k_by_dot(rare_q, _as_items(vectors), round_ranking=True, rank_slack=_SLACK)
+            ranked = ranked.unionByName(rare)
     else:
         ranked = top_k_by_dot(q, _as_items(reps), round_ranking=True, rank_slack=_SLACK)
     return ranked.select("qid", "rank", F.col("iid").alias("movieId"), F.col("score").alias("content_score"))

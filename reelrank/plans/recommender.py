@@ -214,8 +214,7 @@ def catalogue_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     csv_io.write_csv(movies, f"{folder}/movies")
     csv_io.write_csv(ratings, f"{folder}/ratings")
     ratings_back = csv_io.read_ratings_csv(spark, f"{folder}/ratings")
-    lost = ratings.exceptAll(ratings_back).limit(1).count() + ratings_back.exceptAll(ratings).limit(1).count()
-    if lost:
+    if not csv_io.multiset_difference(ratings, ratings_back).isEmpty():
         raise ValueError("ratings changed in the CSV round trip")
     return csv_io.read_movies_csv(spark, f"{folder}/movies")
 

@@ -9,6 +9,7 @@ so reading costs no extra pass over the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MOVIES_SCHEMA = "movieId bigint, title string, genres string"
 RATINGS_SCHEMA = "userId bigint, movieId bigint, rating double, rated_at timestamp"
@@ -17,6 +18,8 @@ RATINGS_SCHEMA = "userId bigint, movieId bigint, rating double, rated_at timesta
 _OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    # Microsecond timestamps; the default layout keeps milliseconds only.
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
 
@@ -36,3 +39,14 @@ def read_movies_csv(spark: SparkSession, path: str, **options: str) -> DataFrame
 
 def read_ratings_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return read_csv(spark, path, RATINGS_SCHEMA, **options)
+
+
+def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows whose count differs between ``left`` and ``right`` (same columns).
+
+    One aggregation over the union, instead of two ``exceptAll`` passes;
+    nulls compare equal, as in grouping.
+    """
+    cols = left.columns
+    tagged = left.withColumn("_side", F.lit(1)).unionByName(right.select(*cols).withColumn("_side", F.lit(-1)))
+    return tagged.groupBy(*cols).agg(F.sum("_side").alias("surplus")).where(F.col("surplus") != 0)
