@@ -3,8 +3,11 @@
 A rating is valid when it is present and lies in 0.5..5.0. Among a user's
 valid ratings of one movie the latest wins, and on equal times the higher
 rating, so the result depends only on the set of rows and never on their
-order. The choice is a plain ``max`` over a ``(rated_at, rating)`` struct,
-which Spark pre-aggregates map-side before the shuffle.
+order. Events are hash-partitioned once by ``(userId, movieId)``; within
+that partitioning a first hash aggregate keeps the highest rating per
+exact time, and a second takes the rating of the latest time, which is now
+unique per pair. Both aggregates have fixed-width buffers, so Spark runs
+them as hash aggregates instead of sorting every event.
 """
 
 from __future__ import annotations
@@ -23,13 +26,15 @@ def is_valid_rating(rating: Column) -> Column:
 
 def current_ratings(events: DataFrame) -> DataFrame:
     """``userId, movieId, rating, rated_at``: latest valid rating per pair."""
-    latest = (
+    per_time = (
         events.where(is_valid_rating(F.col("rating")))
-        .groupBy("userId", "movieId")
-        .agg(F.max(F.struct("rated_at", "rating")).alias("_latest"))
+        .repartition("userId", "movieId")
+        .groupBy("userId", "movieId", "rated_at")
+        .agg(F.max("rating").alias("rating"))
+    )
+    return per_time.groupBy("userId", "movieId").agg(
+        F.max_by("rating", "rated_at").alias("rating"), F.max("rated_at").alias("rated_at")
     )
-    return latest.select("userId", "movieId", F.col("_latest.rating").alias("rating"),
-                         F.col("_latest.rated_at").alias("rated_at"))
 
 
 def quarantined_ratings(events: DataFrame) -> DataFrame:
