@@ -34,7 +34,8 @@ from reelrank.functions.scoring import rank_key
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _NO_KEY = np.iinfo(np.int64).min
-_CHUNK = 512
+# Upper bound on the cells of one score matrix held at a time (32 MiB).
+_MATRIX_CELLS = 1 << 22
 
 CANDIDATE_SCHEMA = T.StructType(
     [
@@ -56,8 +57,9 @@ def _block_winners(q: pd.DataFrame, it: pd.DataFrame, slack: float) -> pd.DataFr
     iex = it["iexcl"].fillna(_NO_KEY).to_numpy(dtype=np.int64)
     n_items = len(iid)
     out_q, out_k, out_i, out_s = [], [], [], []
-    for start in range(0, len(q), _CHUNK):
-        part = q.iloc[start:start + _CHUNK]
+    chunk = max(1, min(512, _MATRIX_CELLS // n_items))
+    for start in range(0, len(q), chunk):
+        part = q.iloc[start:start + chunk]
         qid = part["qid"].to_numpy(dtype=np.int64)
         qmat = np.stack(part["qvec"].to_numpy()).astype(np.float64)
         qex = part["qexcl"].fillna(_NO_KEY).to_numpy(dtype=np.int64)
@@ -92,17 +94,20 @@ def _block_winners(q: pd.DataFrame, it: pd.DataFrame, slack: float) -> pd.DataFr
                          "iid": np.concatenate(out_i), "score": np.concatenate(out_s)})
 
 
-def block_grid(n_queries: int, n_items: int, pairs_per_task: int, min_tasks: int) -> tuple[int, int]:
+def block_grid(
+    n_queries: int, n_items: int, pairs_per_task: int, min_tasks: int, max_tasks: int = 200_000
+) -> tuple[int, int]:
     """Numbers of query and item blocks for a balanced grid.
 
-    The grid has about ``n_queries * n_items / pairs_per_task`` cells (at
-    least ``min_tasks``, for parallelism). Its shape follows the sides'
-    sizes, which keeps the rows copied to the grid, ``n_queries *
-    item_blocks + n_items * query_blocks``, near its minimum.
+    The grid has about ``n_queries * n_items / pairs_per_task`` cells, at
+    least ``min_tasks`` (parallelism) and at most ``max_tasks`` (scheduling
+    overhead; larger blocks are then scored in bounded chunks). Its shape
+    follows the sides' sizes, which keeps the rows copied to the grid,
+    ``n_queries * item_blocks + n_items * query_blocks``, near its minimum.
     """
     if n_queries == 0 or n_items == 0:
         return 1, 1
-    cells = max(min_tasks, math.ceil(n_queries * n_items / pairs_per_task))
+    cells = max(min_tasks, min(max_tasks, math.ceil(n_queries * n_items / pairs_per_task)))
     query_blocks = min(n_queries, max(1, round(math.sqrt(cells * n_queries / n_items))))
     item_blocks = min(n_items, max(1, math.ceil(cells / query_blocks)))
     return query_blocks, item_blocks
