@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the recommender jobs.
+"""SQL (DuckDB dialect) stating what the recommender jobs return.
 
 Each constant states, over views named like the input tables, what the job
 of the same name returns. The tests run both and compare them; the SQL is
@@ -140,7 +140,7 @@ WHERE kind = 'similar' AND (title IS NULL OR title NOT IN (SELECT title FROM mov
 
 CATALOGUE_CSV_ROUND_TRIP = "SELECT movieId, title, genres FROM movies"
 
-# Shared by the reference SQL of jobs that take factor tables: the features
+# Shared by the SQL of jobs that take factor tables: the features
 # above plus helpers over ``user_factors(id, features)`` and
 # ``item_factors(id, features)`` views.
 FEATURES_CTE = _FEATURES

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trending-snapshot jobs.
+"""SQL (DuckDB dialect) stating what the trending-snapshot jobs return.
 
 Each constant states, over views named like the input tables, what the job
 of the same name returns; the tests compare the two.
