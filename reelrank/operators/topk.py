@@ -7,7 +7,9 @@ id? Scoring every pair row by row would put ``queries x items`` rows through
 a shuffle. Instead both sides are cut into hash blocks, each query block
 meets each item block once (the block, not the row, is replicated), and a
 vectorised task multiplies the two matrices and keeps only the few best
-items per query. A final per-query window merges the block winners.
+items per query. A final per-query window merges the block winners. When
+the item side is small (a catalogue of movies usually is), its matrix is
+broadcast instead and the query side is scored without being shuffled.
 
 Ranking may use a rounded score (``rank_slack``): a block then also keeps
 items within the slack of its k-th score, and at most k items per distinct
@@ -36,6 +38,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _NO_KEY = np.iinfo(np.int64).min
 # Upper bound on the cells of one score matrix held at a time (32 MiB).
 _MATRIX_CELLS = 1 << 22
+# Item matrices up to this many bytes are shipped whole to every scoring
+# task; larger ones go through the block grid.
+BROADCAST_ITEM_BYTES = 64 << 20
 
 CANDIDATE_SCHEMA = T.StructType(
     [
@@ -47,14 +52,30 @@ CANDIDATE_SCHEMA = T.StructType(
 )
 
 
-def _block_winners(q: pd.DataFrame, it: pd.DataFrame, slack: float) -> pd.DataFrame:
-    if q.empty or it.empty:
-        return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "qk": pd.Series([], dtype="int32"),
-                             "iid": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
+def _empty_winners() -> pd.DataFrame:
+    return pd.DataFrame({"qid": pd.Series([], dtype="int64"), "qk": pd.Series([], dtype="int32"),
+                         "iid": pd.Series([], dtype="int64"), "score": pd.Series([], dtype="float64")})
+
+
+def _item_arrays(it: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Item ids (ascending), their vectors as one matrix, their exclusion keys."""
     it = it.sort_values("iid", kind="stable")
     iid = it["iid"].to_numpy(dtype=np.int64)
     imat = np.stack(it["ivec"].to_numpy()).astype(np.float64)
     iex = it["iexcl"].fillna(_NO_KEY).to_numpy(dtype=np.int64)
+    return iid, imat, iex
+
+
+def _block_winners(q: pd.DataFrame, it: pd.DataFrame, slack: float) -> pd.DataFrame:
+    if q.empty or it.empty:
+        return _empty_winners()
+    return _winners(q, *_item_arrays(it), slack)
+
+
+def _winners(q: pd.DataFrame, iid: np.ndarray, imat: np.ndarray, iex: np.ndarray, slack: float) -> pd.DataFrame:
+    """Each query's best items among the given ones (see the module notes)."""
+    if q.empty or len(iid) == 0:
+        return _empty_winners()
     n_items = len(iid)
     out_q, out_k, out_i, out_s = [], [], [], []
     chunk = max(1, min(512, _MATRIX_CELLS // n_items))
@@ -89,7 +110,7 @@ def _block_winners(q: pd.DataFrame, it: pd.DataFrame, slack: float) -> pd.DataFr
         out_i.append(iid[cols[sel]])
         out_s.append(vals[sel])
     if not out_q:
-        return _block_winners(q.iloc[:0], it.iloc[:0], slack)
+        return _empty_winners()
     return pd.DataFrame({"qid": np.concatenate(out_q), "qk": np.concatenate(out_k),
                          "iid": np.concatenate(out_i), "score": np.concatenate(out_s)})
 
@@ -122,6 +143,7 @@ def top_k_by_dot(
     n_query_blocks: int | None = None,
     n_item_blocks: int | None = None,
     round_ranking: bool = False,
+    broadcast_item_bytes: int = BROADCAST_ITEM_BYTES,
 ) -> DataFrame:
     """Top-k items per query by dot product.
 
@@ -129,22 +151,59 @@ def top_k_by_dot(
     ``items``: ``iid bigint, ivec array<double>, iexcl bigint``.
     An item is skipped for a query when both exclusion keys are equal and
     not null. Each query gets its own ``qk``; ``qk <= 0`` gives no rows.
-    Each task scores about ``pairs_per_task`` query-item pairs.
+
+    When the item matrix holds at most ``broadcast_item_bytes`` bytes it is
+    sent whole to every task and the queries are scored where they lie, with
+    no shuffle of the query side. Otherwise (or when a grid is given) both
+    sides are cut into blocks and each task scores about ``pairs_per_task``
+    query-item pairs.
 
     Returns ``qid, rank, iid, score``: ranks 1 to ``qk`` by score
     descending (rounded for ranking when ``round_ranking``), then ``iid``.
     """
-    # Both sides are written out first: sizing the grid then costs no
-    # recomputation, and retried scoring tasks re-read stable inputs.
+    # The item side is written out first: sizing it then costs no
+    # recomputation, and retried scoring tasks re-read a stable input.
     spark = queries.sparkSession
     folder = session.run_folder(spark, "top_k_by_dot")
-    queries = session.write_table(queries.where(F.col("qk") > 0), f"{folder}/queries")
+    queries = queries.where(F.col("qk") > 0)
     items = session.write_table(items, f"{folder}/items")
-    if n_query_blocks is None or n_item_blocks is None:
-        parallelism = spark.sparkContext.defaultParallelism
-        n_query_blocks, n_item_blocks = block_grid(queries.count(), items.count(), pairs_per_task, parallelism)
     slack = rank_slack if round_ranking else 0.0
+    grid_given = n_query_blocks is not None and n_item_blocks is not None
+    n_items, dim = items.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("ivec")), F.lit(0))).first()
+
+    if not grid_given and n_items * max(dim, 1) * 8 <= broadcast_item_bytes:
+        winners = _broadcast_winners(queries, items, slack)
+    else:
+        queries = session.write_table(queries, f"{folder}/queries")
+        if not grid_given:
+            parallelism = spark.sparkContext.defaultParallelism
+            n_query_blocks, n_item_blocks = block_grid(queries.count(), n_items, pairs_per_task, parallelism)
+        winners = _grid_winners(queries, items, slack, n_query_blocks, n_item_blocks)
 
+    order_key = rank_key(F.col("score")) if round_ranking else F.col("score")
+    w = Window.partitionBy("qid").orderBy(order_key.desc(), F.col("iid"))
+    ranked = winners.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= F.col("qk")).select("qid", "rank", "iid", "score")
+
+
+def _broadcast_winners(queries: DataFrame, items: DataFrame, slack: float) -> DataFrame:
+    """Score each query partition against the whole (size-checked) item matrix."""
+    spark = queries.sparkSession
+    arrays = _item_arrays(items.toArrow().to_pandas())
+    shared = spark.sparkContext.broadcast(arrays)
+
+    def score(batches):
+        iid, imat, iex = shared.value
+        for q in batches:
+            yield _winners(q, iid, imat, iex, slack)
+
+    return queries.select("qid", "qvec", "qk", "qexcl").mapInPandas(score, CANDIDATE_SCHEMA)
+
+
+def _grid_winners(
+    queries: DataFrame, items: DataFrame, slack: float, n_query_blocks: int, n_item_blocks: int
+) -> DataFrame:
+    """Score a balanced grid of query blocks against item blocks."""
     q_rep = queries.select(
         "qid", "qvec", "qk", "qexcl",
         F.pmod(F.xxhash64("qid"), F.lit(n_query_blocks)).alias("qb"),
@@ -159,12 +218,8 @@ def top_k_by_dot(
     def score(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         return _block_winners(q, it, slack)
 
-    winners = (
+    return (
         q_rep.groupBy("qb", "ib")
         .cogroup(i_rep.groupBy("qb", "ib"))
         .applyInPandas(score, CANDIDATE_SCHEMA)
     )
-    order_key = rank_key(F.col("score")) if round_ranking else F.col("score")
-    w = Window.partitionBy("qid").orderBy(order_key.desc(), F.col("iid"))
-    ranked = winners.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= F.col("qk")).select("qid", "rank", "iid", "score")

@@ -23,15 +23,16 @@ def _brute(queries, items, rounded):
     return out
 
 
-@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
     seed=st.integers(0, 10_000),
     n_q=st.integers(1, 12),
     n_i=st.integers(1, 40),
-    grid=st.tuples(st.integers(1, 4), st.integers(1, 6)),
+    grid=st.one_of(st.none(), st.tuples(st.integers(1, 4), st.integers(1, 6))),
     rounded=st.booleans(),
 )
 def test_matches_brute_force(spark, seed, n_q, n_i, grid, rounded):
+    """Grid given: that grid; none: the broadcast path for these small sides."""
     rng = np.random.default_rng(seed)
     # Made-up small-integer vectors, so many scores tie exactly.
     queries = [(q, rng.integers(0, 3, 3).astype(float).tolist(), int(rng.integers(0, 6)),
@@ -39,8 +40,8 @@ def test_matches_brute_force(spark, seed, n_q, n_i, grid, rounded):
     items = [(i, rng.integers(0, 3, 3).astype(float).tolist(), int(rng.integers(0, 4))) for i in range(n_i)]
     qdf = spark.createDataFrame(queries, "qid long, qvec array<double>, qk int, qexcl long")
     idf = spark.createDataFrame(items, "iid long, ivec array<double>, iexcl long")
-    got = top_k_by_dot(qdf, idf, n_query_blocks=grid[0], n_item_blocks=grid[1],
-                       round_ranking=rounded, rank_slack=1.5e-6)
+    blocks = {"n_query_blocks": grid[0], "n_item_blocks": grid[1]} if grid else {}
+    got = top_k_by_dot(qdf, idf, round_ranking=rounded, rank_slack=1.5e-6, **blocks)
     got = {(r.qid, r.rank, r.iid, round(r.score, 9)) for r in got.collect()}
     assert got == _brute(queries, items, rounded)
 
@@ -51,3 +52,19 @@ def test_grid_is_balanced_and_bounded():
     assert qb > ib
     assert block_grid(0, 10, 1 << 26, 8) == (1, 1)
     assert block_grid(1, 6000, 1 << 26, 8) == (1, 8)
+
+
+def test_broadcast_and_grid_agree(spark):
+    rng = np.random.default_rng(7)
+    # Made-up vectors with one-decimal entries, so rounded scores tie often.
+    queries = [(q, np.round(rng.random(4), 1).tolist(), 5, q % 3 if q % 2 else None) for q in range(30)]
+    items = [(i, np.round(rng.random(4), 1).tolist(), i % 3) for i in range(200)]
+    qdf = spark.createDataFrame(queries, "qid long, qvec array<double>, qk int, qexcl long")
+    idf = spark.createDataFrame(items, "iid long, ivec array<double>, iexcl long")
+    small = top_k_by_dot(qdf, idf, round_ranking=True, rank_slack=1.5e-6)
+    assert "MapInPandas" in small._jdf.queryExecution().executedPlan().toString()
+    gridded = top_k_by_dot(qdf, idf, round_ranking=True, rank_slack=1.5e-6, broadcast_item_bytes=0)
+    assert "FlatMapCoGroupsInPandas" in gridded._jdf.queryExecution().executedPlan().toString()
+    assert sorted(small.collect()) == sorted(gridded.collect())
+    got = {(r.qid, r.rank, r.iid, round(r.score, 9)) for r in small.collect()}
+    assert got == _brute(queries, items, True)
