@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelrank import session
 from reelrank.operators import collaborative as co
+from reelrank.operators import evaluation as ev
 from reelrank.operators import features as fe
 from reelrank.operators import hybrid as hy
 from reelrank.operators import ratings as ra
@@ -200,6 +201,21 @@ def hybrid_als(spark: SparkSession, data_dir: str) -> DataFrame:
     return session.write_table(out, session.run_folder(spark, "hybrid_als"))
 
 
+def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of ALS trained on the earlier ratings, tested on the later.
+
+    The current-rating table is cut at the day by which 80% of ratings were
+    made; the model (same settings as ``als_factors``) trains on the part up
+    to that day and predicts the rest. Reports ``cut_day, n_train, n_test,
+    n_scored, rmse, mean_rmse, train_mean``.
+    """
+    current = ratings_ingest(spark, data_dir)
+    day = ev.cut_day(current)
+    training, test = ev.time_split(current, day)
+    model = co.fit_als(training)
+    return ev.holdout_report(model, training, test, day)
+
+
 # --- CSV files ---------------------------------------------------------------
 
 def catalogue_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,3 +255,20 @@ def movie_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "movieId", "title", F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"),
         "mean_rating", "stddev_rating", "last_rated_at",
     )
+
+
+def user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rating user: number, mean and spread of their current ratings.
+
+    Also the first and last rating time, so very active or long-lived
+    accounts, which weigh heavily in training, can be spotted. Only users
+    with at least one current rating appear.
+    """
+    current = ra.current_ratings(tables.ratings(spark, data_dir))
+    return current.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.avg("rating").alias("mean_rating"),
+        F.stddev_samp("rating").alias("stddev_rating"),
+        F.min("rated_at").alias("first_rated_at"),
+        F.max("rated_at").alias("last_rated_at"),
+    )

@@ -152,3 +152,11 @@ SELECT m.movieId, m.title, coalesce(count(c.rating), 0) AS n_ratings, avg(c.rati
 FROM movies m LEFT JOIN current c USING (movieId)
 GROUP BY m.movieId, m.title
 """
+
+USER_RATING_STATS = f"""
+WITH current AS ({RATINGS_INGEST})
+SELECT userId, count(*) AS n_ratings, avg(rating) AS mean_rating, stddev_samp(rating) AS stddev_rating,
+       min(rated_at) AS first_rated_at, max(rated_at) AS last_rated_at
+FROM current
+GROUP BY userId
+"""
