@@ -135,6 +135,16 @@ def candidates(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
     return session.write_table(cands, session.run_folder(spark, "candidates"))
 
 
+def candidates_for(user_factors: DataFrame, item_factors: DataFrame, requests: DataFrame) -> DataFrame:
+    """``candidates`` for only the users that ``requests`` (``user_id``) name.
+
+    Serving a request log then scores as many users as the log names, not
+    the whole user base.
+    """
+    asked = rq.asked_users(requests).withColumnRenamed("userId", "id")
+    return candidates(user_factors.join(asked, "id", "left_semi"), item_factors)
+
+
 def hybrid_ranking(cands: DataFrame, vectors: DataFrame, top_n: int | None = 10) -> DataFrame:
     """Candidates re-ranked by taste-profile similarity."""
     profiles = hy.profile_vectors(hy.seeds(cands), vectors)
@@ -142,7 +152,11 @@ def hybrid_ranking(cands: DataFrame, vectors: DataFrame, top_n: int | None = 10)
 
 
 def answer_requests(requests: DataFrame, cands: DataFrame, vectors: DataFrame, movies: DataFrame) -> DataFrame:
-    """``request_id, kind, rank, movieId, title, score`` for the whole log."""
+    """``request_id, kind, rank, movieId, title, score`` for the whole log.
+
+    Per-user rankings are built only for users the log names.
+    """
+    cands = cands.join(rq.asked_users(requests), "userId", "left_semi")
     collab = rq.answer_by_user(rq.of_kind(requests, "collaborative"), co.with_titles(cands, movies)).select(
         "request_id", F.lit("collaborative").alias("kind"), "rank", "movieId", "title",
         F.col("als_score").cast("double").alias("score"),
@@ -186,9 +200,13 @@ def als_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged collaborative requests answered from the trained model."""
-    ranked = co.with_titles(_trained_candidates(spark, data_dir), tables.movies(spark, data_dir))
+    """Logged collaborative requests answered from the trained model.
+
+    Only the users the requests name are scored.
+    """
     requests = rq.of_kind(tables.rec_requests(spark, data_dir), "collaborative")
+    users, items = co.split_factors(als_factors(spark, data_dir))
+    ranked = co.with_titles(candidates_for(users, items, requests), tables.movies(spark, data_dir))
     return rq.answer_by_user(requests, ranked).select("request_id", "rank", "movieId", "title", "als_score")
 
 

@@ -91,3 +91,21 @@ def test_scorer_grid_does_not_change_results(spark):
     ]
     assert results[0] == results[1] == results[2]
     assert len(results[0]) == 20 * 7
+
+
+def test_candidates_for_requests_equal_the_full_lists(spark):
+    # Made-up factors and requests: user 2 is asked twice, user 42 has no
+    # factors, one request names no user.
+    users = spark.createDataFrame(
+        [(u, [float(u % 3), 1.0, float(u % 5) / 4]) for u in range(1, 9)], "id long, features array<double>"
+    )
+    items = spark.createDataFrame(
+        [(i, [float(i % 4) / 2, float(i % 7) / 3, 0.5]) for i in range(1, 30)], "id long, features array<double>"
+    )
+    requests = spark.createDataFrame(
+        [(1, 2), (2, 2), (3, 5), (4, 42), (5, None)], "request_id long, user_id long"
+    )
+    got = rec.candidates_for(users, items, requests).collect()
+    full = rec.candidates(users, items).where("userId IN (2, 5)").collect()
+    assert sorted(got) == sorted(full)
+    assert {r.userId for r in got} == {2, 5}
