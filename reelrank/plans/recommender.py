@@ -147,8 +147,7 @@ def candidates_for(user_factors: DataFrame, item_factors: DataFrame, requests: D
 
 def hybrid_ranking(cands: DataFrame, vectors: DataFrame, top_n: int | None = 10) -> DataFrame:
     """Candidates re-ranked by taste-profile similarity."""
-    profiles = hy.profile_vectors(hy.seeds(cands), vectors)
-    return hy.hybrid_scores(cands, profiles, vectors, top_n)
+    return hy.hybrid_scores(cands, vectors, top_n)
 
 
 def answer_requests(requests: DataFrame, cands: DataFrame, vectors: DataFrame, movies: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Hybrid re-ranking with fixed candidates over a small catalogue."""
 
+import numpy as np
 import pytest
 
 from reelrank.operators import collaborative as co
@@ -109,3 +110,16 @@ def test_candidates_for_requests_equal_the_full_lists(spark):
     full = rec.candidates(users, items).where("userId IN (2, 5)").collect()
     assert sorted(got) == sorted(full)
     assert {r.userId for r in got} == {2, 5}
+
+
+def test_ranking_scores_against_the_seed_profiles(setup):
+    _, vectors, cands = setup
+    profiles = {r.userId: np.array(r.profile) for r in hy.profile_vectors(hy.seeds(cands), vectors).collect()}
+    vecs = {r.movieId: np.array(r.vec) for r in vectors.collect()}
+    rows = rec.hybrid_ranking(cands, vectors, top_n=None).collect()
+    assert rows
+    for r in rows:
+        p, v = profiles.get(r.userId), vecs[r.movieId]
+        norms = 0.0 if p is None else np.linalg.norm(p) * np.linalg.norm(v)
+        want = float(p @ v / norms) if norms > 0 else 0.0
+        assert r.content_score == pytest.approx(want, abs=1e-12)
