@@ -1,50 +1,56 @@
 """Where jobs keep the tables they write.
 
-Jobs write intermediate and final tables under the shared folder the
-cluster names in ``spark.checkpoint.dir`` (the same folder Spark uses for
+Jobs write intermediate tables under the shared folder the cluster names in
+``spark.checkpoint.dir`` (the same folder Spark uses for
 ``DataFrame.checkpoint``), so every executor can read them back and a lost
-executor never loses a finished stage. Each run gets its own subfolder.
+executor never loses a finished stage. Each run gets its own subfolder,
+which goes when the Spark application ends. Results that should outlive the
+application are written to a folder the caller names.
 """
 
 from __future__ import annotations
 
-import os
+import functools
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-_fallback_root: str | None = None
-
-
-def set_fallback_root(path: str) -> None:
-    """Folder to use when a session names no checkpoint folder (local runs)."""
-    global _fallback_root
-    _fallback_root = path
+@functools.cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="reelrank-", dir="/tmp")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 
-    Falls back to the folder given to ``set_fallback_root``; raises when
-    neither is set.
+    A session that names none may still run on a local master, where one
+    machine reads and writes everything: it gets a fresh temporary folder. On
+    a cluster that folder would be a different one on every machine, so the
+    missing setting is an error there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = _fallback_root
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root
+    master = spark.sparkContext.master
+    if master == "local" or master.startswith("local["):
+        return _local_root()
+    raise RuntimeError("spark.checkpoint.dir is not set; jobs on a cluster need a shared folder to write to")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the checkpoint root."""
-    return os.path.join(checkpoint_root(spark), "reelrank", job, uuid.uuid4().hex)
+    """A fresh folder for one run of ``job``, removed when the application ends."""
+    path = f"{checkpoint_root(spark).rstrip('/')}/reelrank/{job}/{uuid.uuid4().hex}"
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path
 
 
-def write_table(df, path: str, partition_by: tuple[str, ...] = ()):
+def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` and return the table read back.
 
     Reading back cuts the lineage: later stages start from the written
@@ -54,4 +60,9 @@ def write_table(df, path: str, partition_by: tuple[str, ...] = ()):
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def scratch_table(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh run folder of ``job`` and read back."""
+    return write_table(df, run_folder(df.sparkSession, job))
