@@ -7,11 +7,14 @@ digests); the operators themselves return texts, spans and files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import decontamination, mixing, simhash
-from reelrank.llm.texts import read
+from reelrank import session
+from reelrank.llm import decontamination, language, mixing, neural_lm, order_minhash, quality, simhash, token_files
+from reelrank.llm.texts import bucket, read
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +33,57 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents")
     sized = mixing.sized_documents(docs, F.col("doc_id"), F.col("text"), F.col("source"), F.col("doc_id"))
     return mixing.mix(sized).select(F.col("doc").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def default_tokenizer() -> str:
+    """The word tokenizer in the folder that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, start, n_tokens, ids_crc32``, read back from token files of all documents."""
+    folder = session.run_folder(spark, "token_files")
+    token_files.write_token_files(read(spark, data_dir, "documents"), folder, default_tokenizer())
+    return token_files.token_digests(spark, folder)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, held_out, lang_pred, score, ambiguous``: the language of every document.
+
+    A fifth of the documents, by the checksum of their id, is held out from learning.
+    """
+    docs = read(spark, data_dir, "documents")
+    model = language.learn(docs.where(bucket(F.col("doc_id"), 5) != 0))
+    found = language.identify(docs, model)
+    return found.select("doc_id", (bucket(F.col("doc_id"), 5) == 0).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def edit_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's order-sensitive fingerprint, beside that of its half-replaced text and the next document's."""
+    return order_minhash.half_replaced(read(spark, data_dir, "documents"))
+
+
+#: A document is good for training if it is well formed and not toxic.
+GOOD = "quality = 1 and coalesce(toxic, 0) = 0"
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good, from its text, its source and the source's languages."""
+    return _scored(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return quality.quality(docs, quality.learn(docs, labels, F.expr(GOOD)), quality.base_rate(labels, F.expr(GOOD)))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a neural language model and under plain word counts.
+
+    The model learns from six sevenths of the documents, by the checksum of their id.
+    """
+    docs, held_out = read(spark, data_dir, "documents"), bucket(F.col("doc_id"), 7) == 2
+    model = neural_lm.learn(docs.where(~held_out))
+    return neural_lm.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
+        "base_score", "score",
+    )

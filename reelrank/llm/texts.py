@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
 
 
-def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Just the id and the text, as ``doc_id`` and ``text``, whatever else ``docs`` holds."""
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
+    """Just the id and the text, as ``doc_id`` and ``text``, and the columns ``more``, whatever else ``docs`` holds."""
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *more)
 
 
 def utf8(column: pa.Array) -> list[bytes]:
@@ -33,10 +34,7 @@ def map_batches(
     df: DataFrame, rows: Callable[[pa.RecordBatch], Iterable[tuple] | pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply ``rows`` to each Arrow batch; it returns result rows as tuples or a ready batch."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    out = to_arrow_schema(_parse_datatype_string(schema))
+    out = to_arrow(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,6 +43,14 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def to_arrow(schema: str) -> pa.Schema:
+    """The Arrow form of a schema written as for Spark; only primitive types and arrays of them or of structs."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def as_batch(rows: Iterable[tuple] | pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
     if isinstance(rows, pa.RecordBatch):
         return rows
@@ -55,3 +61,13 @@ def as_batch(rows: Iterable[tuple] | pa.RecordBatch, schema: pa.Schema) -> pa.Re
 def bucket(key: Column, modulus: int) -> Column:
     """crc32 of the key written as text, modulo ``modulus``; null for a missing key."""
     return F.crc32(key.cast("string").cast("binary")) % modulus
+
+
+def id_bounds(docs: DataFrame, column: str, rows: int, most: int = 1 << 14) -> np.ndarray:
+    """The highest id of each range but the last, if ids are cut into ranges of about ``rows`` rows, ``most`` at most."""
+    ranges = min(most, -(-docs.count() // rows))
+    if ranges < 2:
+        return np.zeros(0, np.int64)
+    shares = F.lit([i / ranges for i in range(1, ranges)])
+    found = docs.agg(F.percentile_approx(column, shares, 10 * ranges).alias("bounds")).first().bounds
+    return np.unique(np.array(found or [], np.int64))
