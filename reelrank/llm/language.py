@@ -56,7 +56,7 @@ def codewords(languages: int, seed: int = SEED) -> np.ndarray:
     """
     if languages <= 5:
         splits = range(1, 1 << max(0, languages - 1))
-        return np.array([[s >> i & 1 for s in splits] for i in range(languages)], np.float32).reshape(languages, -1)
+        return np.array([[s >> i & 1 for s in splits] for i in range(languages)], np.float32).reshape(languages, len(splits))
     rng, bits = np.random.default_rng(seed), int(BITS * np.log2(languages))
     best, gap = None, -1
     for _ in range(20):

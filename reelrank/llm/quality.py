@@ -103,11 +103,11 @@ def learn(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_i
     found = map_batches(sample, rows, "good boolean, measures binary, words binary").toArrow()
     found = found.sort_by([("measures", "ascending"), ("words", "ascending"), ("good", "ascending")])
     y = np.array(found["good"].to_pylist(), np.float32)
-    x = np.array([np.frombuffer(m) for m in found["measures"].to_pylist()]).reshape(len(y), -1)
-    seen = [np.frombuffer(w, np.uint32) for w in found["words"].to_pylist()]
     if len(set(y.tolist())) < 2:
-        none = np.zeros(0, np.uint32)
-        return Evidence(none, np.zeros(len(form(b"")[0])), np.ones(len(form(b"")[0])), np.zeros(len(form(b"")[0])), 0.0)
+        size = len(form(b"")[0])
+        return Evidence(np.zeros(0, np.uint32), np.zeros(size), np.ones(size), np.zeros(size), 0.0)
+    x = np.array([np.frombuffer(m) for m in found["measures"].to_pylist()])
+    seen = [np.frombuffer(w, np.uint32) for w in found["words"].to_pylist()]
     words = _telling_words(seen, y)
     middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-3
     inputs = np.hstack([(x - middle) / spread, np.array([np.isin(words, s) for s in seen])]).astype(np.float32)

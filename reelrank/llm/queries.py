@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import session
-from reelrank.llm import decontamination, language, mixing, neural_lm, order_minhash, quality, simhash, token_files
+from reelrank.llm import decontamination, language, licenses, mixing, neural_lm, order_minhash, quality, simhash, token_files
 from reelrank.llm.texts import bucket, read
 
 
@@ -42,9 +42,7 @@ def default_tokenizer() -> str:
 
 def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32``, read back from token files of all documents."""
-    folder = session.run_folder(spark, "token_files")
-    token_files.write_token_files(read(spark, data_dir, "documents"), folder, default_tokenizer())
-    return token_files.token_digests(spark, folder)
+    return encode(spark, read(spark, data_dir, "documents"), data_dir)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +85,35 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"),
         "base_score", "score",
     )
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, notices``: license notices in every document, with their places and coverage."""
+    return licenses.license_notices(read(spark, data_dir, "documents"))
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    return quality.accepted_documents(docs, _scored(docs, read(spark, data_dir, "labels")))
+
+
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the lowest id of each group of near copies."""
+    return simhash.one_of_each(docs)
+
+
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without benchmark passages."""
+    return decontamination.remove_contaminated(docs, read(spark, data_dir, "benchmark"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents as often, and as much of them, as the target mix of sources takes."""
+    return mixing.mixed_documents(docs)
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Write the documents' token ids to files and return what these hold of each document."""
+    folder = session.run_folder(spark, "token_files")
+    token_files.write_token_files(docs, folder, default_tokenizer())
+    return token_files.token_digests(spark, folder)

@@ -120,6 +120,22 @@ def near_duplicates(
     )
 
 
+def one_of_each(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``docs`` with only the lowest-id document of each group of near copies, all columns kept.
+
+    Rows without an id stay, as do repeated rows of a document that is kept.
+    """
+    found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
+    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
+    return docs.join(copies, F.col(id_col) == F.col("_copy"), "left_anti")
+
+
 def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links ``a, b`` that connect all fingerprints within ``max_bits`` of each other.
 
