@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import session
-from reelrank.llm.texts import keyed, map_batches, to_arrow, utf8
+from reelrank.llm.texts import chunks, keyed, map_batches, to_arrow, utf8
 
 #: Outputs for single words and for word endings, and the length of an ending in bytes.
 WORDS, ENDINGS, ENDING_BYTES = 1023, 511, 3
@@ -160,19 +160,6 @@ class WordIndex:
         return [np.fromiter(map(self.known.__getitem__, w), np.int64, len(w)) for w in words]
 
 
-def _chunks(texts: list[bytes], size: int = 1 << 22) -> Iterator[list[list[bytes]]]:
-    """The words of the texts, some megabytes of text at a time."""
-    held, total = [], 0
-    for text in texts:
-        held.append(words_of(text))
-        total += len(text)
-        if total > size:
-            yield held
-            held, total = [], 0
-    if held:
-        yield held
-
-
 def neighbour_counts(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """How often each output (column) follows each other one (row) in all of the column ``text``."""
     size = len(vocabulary.class_tokens)
@@ -181,7 +168,8 @@ def neighbour_counts(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, pairs = WordIndex(shared.value), np.zeros(size * size, np.int64)
         for batch in batches:
-            for words in _chunks(utf8(batch.column(0))):
+            for some in chunks(utf8(batch.column(0))):
+                words = list(map(words_of, some))
                 ends = np.full(1, _END, np.int32)
                 parts = [p for places in index.places(words) for p in (index.outputs[places], ends)]
                 line = np.concatenate([ends, *parts]).astype(np.int64)
@@ -278,8 +266,8 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
         end_base = np.log10((vocabulary.texts + 1) / width)
         for batch in batches:
             docs, out = iter(batch.column(0).to_pylist()), []
-            for words in _chunks(utf8(batch.column(1))):
-                all_places = index.places(words)
+            for some in chunks(utf8(batch.column(1))):
+                all_places = index.places(list(map(words_of, some)))
                 inside = _inside(vocabulary, index.outputs, index.counts)
                 base = np.log10((np.maximum(index.counts, 0) + 1) / width)
                 for places in all_places:

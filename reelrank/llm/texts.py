@@ -30,6 +30,19 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
+def chunks(texts: Iterable[bytes], size: int = 1 << 21) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of ``size`` bytes or one longer text, so that their words fit in memory."""
+    held, total = [], 0
+    for text in texts:
+        if held and total + len(text) > size:
+            yield held
+            held, total = [], 0
+        held.append(text)
+        total += len(text)
+    if held:
+        yield held
+
+
 def map_batches(
     df: DataFrame, rows: Callable[[pa.RecordBatch], Iterable[tuple] | pa.RecordBatch], schema: str
 ) -> DataFrame:

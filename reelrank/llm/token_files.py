@@ -36,7 +36,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelrank.llm.texts import as_batch, id_bounds, keyed, map_batches, to_arrow, utf8
+from reelrank.llm.texts import as_batch, chunks, id_bounds, keyed, map_batches, to_arrow, utf8
 
 END_ID = 2
 PACK_DOCS, PACK_BYTES = 1024, 4 << 20
@@ -47,20 +47,21 @@ FILE_DOCS, MAX_FILES = 8192, 1 << 14
 DICTIONARY_BYTES, DICTIONARY_SAMPLES, SAMPLE_CHARS = 64 << 10, 1500, 4000
 LEVEL = 3
 
-#: A word of letters, and ASCII punctuation after it other than an apostrophe.
-_PLAIN = regex.compile(r"(\p{L}+)([!-&(-/:-@\[-`{-~]*)")
+#: A line that is a word of letters with at most ASCII punctuation after it, other than an apostrophe, or any line.
+_PLAIN = regex.compile(r"^(?:(\p{L}+)([!-&(-/:-@\[-`{-~]*)|.+)$", regex.MULTILINE)
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, word by word.
 
-    Such a tokenizer never joins characters across white space, so each
-    distinct word is encoded once and remembered, up to ``max_words`` words.
-    When the tokenizer also splits letters from punctuation and marks word
-    ends, as checked on the first use, plain words skip its slower steps.
+    Such a tokenizer never joins characters across white space and takes capitals
+    as small letters, so each distinct word is encoded once and remembered. Of
+    those seen before the last ``max_words``, only words in use are kept. When
+    the tokenizer also splits letters from punctuation and marks word ends, as
+    checked on the first use, plain words skip its slower steps.
     """
 
-    def __init__(self, definition: bytes, max_words: int = 500_000):
+    def __init__(self, definition: bytes, max_words: int = 250_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.full = Tokenizer.from_buffer(definition)
@@ -74,50 +75,59 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[bytes, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
         self.max_words = max_words
-        probe = ["Wort", "größe,-", "the.", "zzyzx"]
-        self.fast = bool(self.ends.any()) and self._plain(probe) == {w: self._whole([w])[0] for w in probe}
+        probe = "wort größe,- the. zzyzx".encode().split()
+        self.small = self._whole([b"WoRd"]) == self._whole([b"word"])
+        self.fast = self.small and bool(self.ends.any()) and self._plain(probe) == dict(zip(probe, self._whole(probe)))
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each UTF-8 text, serialised as ``id_type``."""
-        split = [t.split() for t in texts]
-        if len(self.known) > self.max_words:
-            self.known.clear()
-            self.parts.clear()
-        for words in split:
-            new = set(words).difference(self.known)
-            if new:
-                self._learn([w.decode() for w in new])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: list[str]) -> None:
+        for some in chunks(texts):
+            split = [(t.lower() if self.small else t).split() for t in some]
+            if len(self.known) > self.max_words:
+                self.before, self.known, self.parts = self.known, {}, {"": b""}
+            new = set().union(*split).difference(self.known)
+            again = new.intersection(self.before)
+            self.known.update(zip(again, map(self.before.__getitem__, again)))
+            self._learn(list(new - again))
+            yield from (b"".join(map(self.known.__getitem__, words)) for words in split)
+
+    def _learn(self, words: list[bytes]) -> None:
         found = self._plain(words) if self.fast else {}
         rest = [w for w in words if w not in found]
-        found.update(zip(rest, self._whole(rest)))
-        self.known.update((w.encode(), ids) for w, ids in found.items())
+        self.known.update(found)
+        self.known.update(zip(rest, self._whole(rest)))
 
-    def _whole(self, words: list[str]) -> list[bytes]:
-        found = self.full.encode_batch_fast(words, add_special_tokens=False)
+    def _whole(self, words: list[bytes]) -> list[bytes]:
+        found = self.full.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
         return [np.array(e.ids, self.id_type).tobytes() for e in found]
 
-    def _plain(self, words: list[str]) -> dict[str, bytes]:
+    def _plain(self, words: list[bytes]) -> dict[bytes, bytes]:
         """Ids of those ``words`` that are letters, with punctuation at most after them."""
-        split = {}
-        for word in words:
-            match = _PLAIN.fullmatch(word.lower())
-            # A capital sigma has two small forms, which only the tokenizer tells apart its own way.
-            if match and (word.isascii() or unicodedata.is_normalized("NFC", word) and "\u03a3" not in word):
-                split[word] = match.groups()
-        new = list({p for parts in split.values() for p in parts if p}.difference(self.parts))
+        lines = b"\n".join(words).decode()
+        if not _is_normal(lines):
+            words = [w for w in words if _is_normal(w.decode())]
+            lines = b"\n".join(words).decode()
+        split = _PLAIN.findall(lines.lower())
+        new = list({p for parts in split for p in parts}.difference(self.parts))
         if new:
             ids = np.array(self.letters.encode_batch_fast([" ".join(new)], add_special_tokens=False)[0].ids, self.id_type)
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            if len(cuts) != len(new):
+            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * ids.itemsize).tolist()
+            if len(cuts) != len(new) or len(split) != len(words):
                 return {}
-            data, width = ids.tobytes(), ids.itemsize
-            self.parts.update((p, data[a * width : b * width]) for p, a, b in zip(new, [0, *cuts.tolist()], cuts.tolist()))
-        return {w: self.parts[a] + (self.parts[b] if b else b"") for w, (a, b) in split.items()}
+            data = ids.tobytes()
+            self.parts.update(zip(new, (data[a:b] for a, b in zip([0, *cuts], cuts))))
+        return {w: self.parts[a] + self.parts[b] for w, (a, b) in zip(words, split) if a}
+
+
+def _is_normal(text: str) -> bool:
+    """Whether small letters are all that the tokenizer's normaliser makes of a text.
+
+    A capital sigma has two small forms, which only the tokenizer tells apart its own way.
+    """
+    return text.isascii() or unicodedata.is_normalized("NFC", text) and "\u03a3" not in text
 
 
 def id_type(vocabulary: int) -> np.dtype:
