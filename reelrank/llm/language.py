@@ -22,6 +22,8 @@ from reelrank.llm.texts import keyed, map_batches, utf8
 UNKNOWN = "und"
 #: Documents each language is learned from, about, and the n-gram buckets.
 SAMPLE_DOCS, BUCKETS = 500, 1 << 13
+#: Languages that can be learned, the most frequent ones first.
+MAX_LANGUAGES = 1000
 #: Bits of a codeword per doubling of the number of languages, beyond four.
 BITS = 12
 #: A text is ambiguous if the runner-up is at least so likely, compared with the winner.
@@ -99,11 +101,11 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     docs = keyed(labelled.withColumn("_lang", F.col(lang_col)), id_col, text_col, "_lang").where(
         "_lang is not null and text is not null"
     )
-    sizes = docs.groupBy("_lang").count().withColumnRenamed("_lang", "of")
+    sizes = docs.groupBy(F.col("_lang").alias("of")).count().orderBy(F.desc("count"), "of").limit(MAX_LANGUAGES)
     share = (F.col("count") <= SAMPLE_DOCS) | (
         F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1 << 40)) < F.lit(float(SAMPLE_DOCS << 40)) / F.col("count")
     )
-    sample = docs.join(sizes, F.col("_lang") == F.col("of")).where(share).select("doc_id", "text", "_lang")
+    sample = docs.join(F.broadcast(sizes), F.col("_lang") == F.col("of")).where(share).select("doc_id", "text", "_lang")
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         for doc, text, lang in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):

@@ -92,7 +92,7 @@ def learn(docs: DataFrame, labels: DataFrame, good: Column, id_col: str = "doc_i
     sizes = {r.good: r["count"] for r in marks.groupBy("good").count().collect()}
     share = F.when(F.col("good"), SAMPLE_DOCS / max(1, sizes.get(True, 0))).otherwise(SAMPLE_DOCS / max(1, sizes.get(False, 0)))
     picked = marks.where(F.pmod(F.xxhash64("of", F.lit(SEED)), F.lit(1 << 30)) < share * (1 << 30))
-    sample = keyed(docs, id_col, text_col).join(picked, F.col("doc_id") == F.col("of")).select("text", "good")
+    sample = keyed(docs, id_col, text_col).join(F.broadcast(picked), F.col("doc_id") == F.col("of")).select("text", "good")
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         for text, mark in zip(utf8(batch.column(0)), batch.column(1).to_pylist()):
