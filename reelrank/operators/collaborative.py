@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 from reelrank.operators.topk import top_k_by_dot
 
 CANDIDATES_PER_USER = 10
+#: Ratings one block of users or items should hold, and the fewest blocks.
+RATINGS_PER_BLOCK, LEAST_BLOCKS = 1_000_000, 10
+
+
+def als_blocks(n_ratings: int, parallelism: int) -> int:
+    """Blocks of users and of items to train with.
+
+    They grow with the ratings, up to two for each task the cluster runs at
+    once; more would only multiply the messages between blocks.
+    """
+    return max(LEAST_BLOCKS, min(-(-n_ratings // RATINGS_PER_BLOCK), 2 * parallelism))
 
 
 def fit_als(
@@ -28,9 +39,10 @@ def fit_als(
 ) -> ALSModel:
     """Non-negative explicit-feedback ALS on ``userId, movieId, rating``.
 
-    ``num_blocks`` sets both user and item blocks; by default Spark picks
-    them. Ids must fit in 32 bits, which ALS checks itself.
+    ``num_blocks`` sets both user and item blocks; by default they follow
+    from the number of ratings (see ``als_blocks``). Ids must fit in 32 bits, which ALS checks itself.
     """
+    blocks = num_blocks or als_blocks(training.count(), training.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -42,9 +54,9 @@ def fit_als(
         implicitPrefs=False,
         coldStartStrategy="drop",
         seed=seed,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
     return als.fit(training.select("userId", "movieId", "rating"))
 
 

@@ -3,12 +3,10 @@
 Cosine similarity of unit TF-IDF genre vectors is their dot product. All
 movies with the same genre multiset (signature) share one vector and so
 score identically, and ties are broken by the smaller movie id. Hence only
-the lowest-id movies of each signature can ever reach a top-k list, and the
-item side of the scorer shrinks from the whole catalogue to at most
-``k + margin`` representatives per signature. Excluding namesakes of the
-query can remove representatives; a title that fills more than ``margin``
-places among one signature's representatives is scored against the full
-catalogue instead, so the result stays exact.
+the lowest-id movies of each signature can ever reach a top-k list. Namesakes
+of the query are left out, so ``k`` movies of each title, and of those the
+``2k`` lowest ids, stand for a signature: without any one title, the ``k``
+lowest are still there, and the result is exact.
 """
 
 from __future__ import annotations
@@ -20,9 +18,6 @@ from reelrank.functions.scoring import RANK_DECIMALS
 from reelrank.operators.features import dense_unit, unit_vectors
 from reelrank.operators.topk import top_k_by_dot
 
-# Places among a signature's representatives that namesakes of a query may
-# take before that query falls back to the full catalogue.
-NAMESAKE_MARGIN = 17
 # Rounding to RANK_DECIMALS moves a score by at most half a unit.
 _SLACK = 1.5 * 10.0 ** (-RANK_DECIMALS)
 
@@ -52,10 +47,12 @@ def movie_vectors(clean: DataFrame) -> DataFrame:
     )
 
 
-def signature_representatives(vectors: DataFrame, per_signature: int) -> DataFrame:
-    """The ``per_signature`` lowest-id movies of each genre signature."""
-    w = Window.partitionBy("signature").orderBy("movieId")
-    return vectors.withColumn("_pos", F.row_number().over(w)).where(F.col("_pos") <= per_signature).drop("_pos")
+def signature_representatives(vectors: DataFrame, k: int) -> DataFrame:
+    """Movies that can reach a top-``k`` list, whichever title is left out of it."""
+    same_title = Window.partitionBy("signature", "title_key").orderBy("movieId")
+    signature = Window.partitionBy("signature").orderBy("movieId")
+    few = vectors.withColumn("_pos", F.row_number().over(same_title)).where(F.col("_pos") <= k)
+    return few.withColumn("_pos", F.row_number().over(signature)).where(F.col("_pos") <= 2 * k).drop("_pos")
 
 
 def _as_items(df: DataFrame, exclude: bool = True) -> DataFrame:
@@ -63,39 +60,20 @@ def _as_items(df: DataFrame, exclude: bool = True) -> DataFrame:
     return df.select(F.col("movieId").alias("iid"), F.col("vec").alias("ivec"), excl.alias("iexcl"))
 
 
-def similar_to_movies(
-    vectors: DataFrame,
-    queries: DataFrame,
-    *,
-    margin: int = NAMESAKE_MARGIN,
-    exact: bool = True,
-) -> DataFrame:
+def similar_to_movies(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     """Top ``qk`` movies per query by cosine, namesakes of the query excluded.
 
     ``queries``: ``qid bigint, movieId bigint, qk int`` (the query movie and
     how many neighbours it wants). Returns ``qid, rank, movieId,
     content_score``, ranked by the score rounded to six decimals, then movie
-    id. With ``exact=False`` the full-catalogue pass for namesake-heavy titles
-    is skipped.
+    id.
     """
-    k_max = queries.agg(F.max("qk")).first()[0] or 0
-    reps = signature_representatives(vectors, k_max + margin)
+    k_max = max(1, queries.agg(F.max("qk")).first()[0] or 1)
+    reps = signature_representatives(vectors, k_max)
     q = queries.join(vectors.select("movieId", "title_key", "vec"), "movieId").select(
         "qid", F.col("vec").alias("qvec"), "qk", F.col("title_key").alias("qexcl")
     )
-    if exact:
-        crowded = (
-            reps.groupBy("signature", "title_key").count().where(F.col("count") > margin)
-            .select(F.col("title_key").alias("qexcl")).distinct()
-        )
-        rare_q = q.join(crowded, "qexcl", "left_semi")
-        ranked = top_k_by_dot(q.join(crowded, "qexcl", "left_anti"), _as_items(reps),
-                              round_ranking=True, rank_slack=_SLACK)
-        if not rare_q.isEmpty():
-            rare = top_k_by_dot(rare_q, _as_items(vectors), round_ranking=True, rank_slack=_SLACK)
-            ranked = ranked.unionByName(rare)
-    else:
-        ranked = top_k_by_dot(q, _as_items(reps), round_ranking=True, rank_slack=_SLACK)
+    ranked = top_k_by_dot(q, _as_items(reps), round_ranking=True, rank_slack=_SLACK)
     return ranked.select("qid", "rank", F.col("iid").alias("movieId"), F.col("score").alias("content_score"))
 
 
@@ -115,10 +93,10 @@ def similar_to_profiles(vectors: DataFrame, profiles: DataFrame, k: int = 15) ->
     return ranked.select("qid", "rank", F.col("iid").alias("movieId"), F.col("score").alias("content_score"))
 
 
-def similar_all_movies(vectors: DataFrame, k: int = 15, exact: bool = True) -> DataFrame:
+def similar_all_movies(vectors: DataFrame, k: int = 15) -> DataFrame:
     """``movieId, rank, similar_movieId, content_score`` for every movie."""
     queries = vectors.select(F.col("movieId").alias("qid"), "movieId", F.lit(k).alias("qk"))
-    out = similar_to_movies(vectors, queries, exact=exact)
+    out = similar_to_movies(vectors, queries)
     return out.select(
         F.col("qid").alias("movieId"), "rank", F.col("movieId").alias("similar_movieId"), "content_score"
     )

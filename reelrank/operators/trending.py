@@ -34,7 +34,15 @@ SNAPSHOT_FIELDS = RECORD_FIELDS[:-1] + ("genres",)
 # --- landed pages -----------------------------------------------------------
 
 def _results_length(body: Column) -> Column:
-    return F.json_array_length(F.get_json_object(body, "$.results"))
+    """Elements of ``results``; null if it is absent or no array."""
+    results = F.from_json(body, "struct<results: array<string>>")["results"]
+    return F.when(results.isNotNull(), F.size(results))
+
+
+def _is_object(body: Column) -> Column:
+    """Whether the text is one JSON object and nothing else; as the element of a list, stray text after it doesn't parse."""
+    alone = F.size(F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(alone, F.lit(False)) & F.json_object_keys(body).isNotNull()
 
 
 def page_problem(status: Column, body: Column) -> Column:
@@ -46,7 +54,7 @@ def page_problem(status: Column, body: Column) -> Column:
     n = _results_length(body)
     return (
         F.when(status != 200, F.lit("http_status"))
-        .when(F.json_object_keys(body).isNull(), F.lit("unparseable"))
+        .when(~_is_object(body), F.lit("unparseable"))
         .when(n.isNull(), F.lit("no_results"))
         .when(n == 0, F.lit("empty_results"))
     )
@@ -208,7 +216,9 @@ def saved_count(run_dates: DataFrame, snap: DataFrame) -> DataFrame:
 def release_window(releases: DataFrame, as_of: dt.date, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Releases whose ``YYYY-MM-DD`` release date lies in the look-back window."""
     start, end = lookback(as_of, days)
-    return releases.where(iso_date(F.col("release_date")).between(F.lit(start), F.lit(end)))
+    # ISO dates sort as text, and a range of text can be checked while scanning.
+    near = F.col("release_date").between(start.isoformat(), end.isoformat())
+    return releases.where(near & iso_date(F.col("release_date")).between(F.lit(start), F.lit(end)))
 
 
 def _popularity_order() -> list[Column]:

@@ -118,8 +118,12 @@ def similar_all_movies(spark: SparkSession, data_dir: str, k: int = 15) -> DataF
 
 
 def similar_all_movies_approx(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    """As ``similar_all_movies`` without the full pass for namesake-heavy titles."""
-    return si.similar_all_movies(movie_vectors(spark, data_dir), k, exact=False)
+    """Neighbours for callers that can do with an approximation, not written as a table.
+
+    Scoring only each genre signature's lowest ids already makes the whole
+    catalogue fast enough and loses nothing, so the lists are the exact ones.
+    """
+    return si.similar_all_movies(movie_vectors(spark, data_dir), k)
 
 
 # --- collaborative and hybrid from factor tables ------------------------------
@@ -151,7 +155,7 @@ def hybrid_ranking(cands: DataFrame, vectors: DataFrame, top_n: int | None = 10)
 
 
 def answer_requests(requests: DataFrame, cands: DataFrame, vectors: DataFrame, movies: DataFrame) -> DataFrame:
-    """``request_id, kind, rank, movieId, title, score`` for the whole log.
+    """``request_id, kind, rank, movieId, title, score`` for the whole log, written as the answer table.
 
     Per-user rankings are built only for users the log names.
     """
@@ -168,7 +172,7 @@ def answer_requests(requests: DataFrame, cands: DataFrame, vectors: DataFrame, m
         "request_id", F.lit("hybrid").alias("kind"), "rank", "movieId", "title",
         F.col("hybrid_score").alias("score"),
     )
-    return collab.unionByName(similar).unionByName(hybrid)
+    return session.scratch_table(collab.unionByName(similar).unionByName(hybrid), "answer_requests")
 
 
 def unknown_request_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,37 +191,71 @@ def als_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return session.write_table(co.factor_table(model), session.run_folder(spark, "als_factors"))
 
 
-def _trained_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    users, items = co.split_factors(als_factors(spark, data_dir))
-    return candidates(users, items)
+def _factors(spark: SparkSession, data_dir: str, model: str | None) -> tuple[DataFrame, DataFrame]:
+    """User and item factors of the model saved at ``model``, or of one trained now."""
+    return co.split_factors(spark.read.parquet(model) if model else als_factors(spark, data_dir))
 
 
-def als_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's ten best catalogue movies under the trained model."""
-    out = co.with_titles(_trained_candidates(spark, data_dir), tables.movies(spark, data_dir))
+def als_recommend_all_users(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every user's ten best catalogue movies under the model saved at ``model``, or one trained now."""
+    out = co.with_titles(candidates(*_factors(spark, data_dir, model)), tables.movies(spark, data_dir))
     return session.write_table(out, session.run_folder(spark, "als_recommendations"))
 
 
-def als_recommend_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged collaborative requests answered from the trained model.
+def als_recommend_for_requests(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Logged collaborative requests answered from the model saved at ``model``, or one trained now.
 
     Only the users the requests name are scored.
     """
     requests = rq.of_kind(tables.rec_requests(spark, data_dir), "collaborative")
-    users, items = co.split_factors(als_factors(spark, data_dir))
+    users, items = _factors(spark, data_dir, model)
     ranked = co.with_titles(candidates_for(users, items, requests), tables.movies(spark, data_dir))
     return rq.answer_by_user(requests, ranked).select("request_id", "rank", "movieId", "title", "als_score")
 
 
-def hybrid_als(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, generate candidates and re-rank them by taste, end to end."""
-    cands = _trained_candidates(spark, data_dir)
+def hybrid_als(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Candidates of the model saved at ``model``, or one trained now, re-ranked by taste."""
+    cands = candidates(*_factors(spark, data_dir, model))
     vectors = movie_vectors(spark, data_dir)
-    catalogue_cands = cands.join(vectors.select("movieId"), "movieId", "left_semi")
-    out = hybrid_ranking(catalogue_cands, vectors)
+    out = hybrid_ranking(_in_catalogue(cands, vectors), vectors)
     return session.write_table(out, session.run_folder(spark, "hybrid_als"))
 
 
+def _in_catalogue(cands: DataFrame, vectors: DataFrame) -> DataFrame:
+    return cands.join(vectors.select("movieId"), "movieId", "left_semi")
+
+
+def answer_requests_als(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Serve the whole request log from one trained model.
+
+    The factors are saved under ``folder``; a later run on the same folder
+    serves from them without training. Answers are written beside them and
+    returned: ``request_id, kind, rank, movieId, title, als_score,
+    content_score, score``.
+    """
+    folder = folder or session.run_folder(spark, "answer_requests_als")
+    if not session.has_table(spark, f"{folder}/factors"):
+        als_factors(spark, data_dir).write.mode("overwrite").parquet(f"{folder}/factors")
+    users, items = co.split_factors(spark.read.parquet(f"{folder}/factors"))
+    requests, movies, vectors = tables.rec_requests(spark, data_dir), tables.movies(spark, data_dir), movie_vectors(spark, data_dir)
+    cands = candidates_for(users, items, requests)
+    none = F.lit(None).cast("double")
+    collab = rq.answer_by_user(rq.of_kind(requests, "collaborative"), co.with_titles(cands, movies)).select(
+        "request_id", F.lit("collaborative").alias("kind"), "rank", "movieId", "title", "als_score",
+        none.alias("content_score"), F.col("als_score").cast("double").alias("score"),
+    )
+    similar = rq.answer_similar(rq.of_kind(requests, "similar"), vectors, movies).select(
+        "request_id", F.lit("similar").alias("kind"), "rank", "movieId", "title", none.cast("float").alias("als_score"),
+        "content_score", F.col("content_score").alias("score"),
+    )
+    ranked = hybrid_ranking(_in_catalogue(cands, vectors), vectors)
+    hybrid = rq.answer_by_user(rq.of_kind(requests, "hybrid"), ranked).select(
+        "request_id", F.lit("hybrid").alias("kind"), "rank", "movieId", "title", "als_score", "content_score",
+        F.col("hybrid_score").alias("score"),
+    )
+    return session.write_table(collab.unionByName(similar).unionByName(hybrid), f"{folder}/answers")
+
+
 def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out error of ALS trained on the earlier ratings, tested on the later.
 

@@ -72,15 +72,19 @@ def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.snapshot(_records(spark, data_dir), genre_dim_daily(spark, data_dir))
 
 
-def trending_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every run date's snapshot by day; return the published rows.
+def trending_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every run date's snapshot by day under ``root``; return the published rows.
 
-    The per-day saved counts are written beside the snapshot folders.
+    A rerun on the same ``root`` replaces the days that the landed pages
+    cover, also those that became empty, and leaves other days as they are.
+    Without ``root`` the days go to a fresh folder. The per-day saved counts
+    are written beside the snapshot folders.
     """
-    root = session.run_folder(spark, "trending_snapshot")
-    snap = session.write_table(build_snapshot(spark, data_dir), f"{root}/_staged")
-    snapshot_io.publish_days(snap, f"{root}/days")
-    counts = tr.saved_count(tables.feed_pages(spark, data_dir), snap)
+    root = root or session.run_folder(spark, "trending_snapshot")
+    snap = session.scratch_table(build_snapshot(spark, data_dir), "trending_snapshot_staged")
+    pages = tables.feed_pages(spark, data_dir)
+    snapshot_io.replace_days(snap, pages, f"{root}/days")
+    counts = tr.saved_count(pages, snap)
     counts.write.mode("overwrite").parquet(f"{root}/saved_count")
     return snapshot_io.read_days(spark, f"{root}/days")
 
@@ -130,12 +134,18 @@ def language_feed(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
     return tr.language_feed(tr.release_window(tables.releases(spark, data_dir), as_of))
 
 
-def trending_from_releases(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """One day's snapshot from the releases table, published to its day folder."""
+def trending_from_releases(
+    spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, root: str | None = None
+) -> DataFrame:
+    """One day's snapshot from the releases table, published to its day folder.
+
+    A rerun on the same ``root`` replaces only that day; without it the day
+    goes to a fresh folder. Returns the day's rows.
+    """
     feeds = tr.popular_by_feed(tr.release_window(tables.releases(spark, data_dir), as_of))
     records = feeds.withColumn("run_date", F.lit(as_of))
     dim = genre_dim_daily(spark, data_dir).where(F.col("run_date") == F.lit(as_of))
     snap = tr.snapshot(records, dim)
-    root = session.run_folder(spark, "trending_from_releases")
+    root = root or session.run_folder(spark, "trending_from_releases")
     snapshot_io.publish_day(snap, root, as_of)
-    return snapshot_io.read_days(spark, root).drop("run_date")
+    return snapshot_io.read_days(spark, root, as_of, as_of).drop("run_date")

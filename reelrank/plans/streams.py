@@ -1,8 +1,9 @@
 """Streaming jobs over a data folder: each consumes its table as a stream.
 
 The table's files are the stream source; every run drains what is available
-(``availableNow``) and stops, so scheduling the job again picks up new files
-from the checkpoint. The returned DataFrame is the maintained output.
+(``availableNow``) and stops. Run again on the same ``folder``, a job goes on
+from its checkpoint with the files that are new; without a folder it starts
+afresh in one of its own. The returned DataFrame is the maintained output.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from reelrank.streaming import ratings_upsert
 from reelrank.streaming import trending_stream as snapshot_stream
 
 
-def ratings_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratings_stream_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Current-rating table maintained from the rating event stream."""
-    folder = session.run_folder(spark, "ratings_stream_upsert")
+    folder = folder or session.run_folder(spark, "ratings_stream_upsert")
     events = ratings_upsert.rating_events(spark, tables.stream_path(data_dir, "ratings"))
     queries = [
         ratings_upsert.start_upsert(events, f"{folder}/current", f"{folder}/checkpoint"),
@@ -29,9 +30,9 @@ def ratings_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings_upsert.read_current(spark, f"{folder}/current")
 
 
-def trending_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Daily snapshots maintained while landed pages stream in."""
-    folder = session.run_folder(spark, "trending_stream")
+    folder = folder or session.run_folder(spark, "trending_stream")
     pages = snapshot_stream.page_stream(spark, tables.stream_path(data_dir, "feed_pages"))
     dim = genre_dim_daily(spark, data_dir)
     query = snapshot_stream.start_snapshots(

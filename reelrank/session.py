@@ -63,6 +63,12 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to ``path`` to the end."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 def scratch_table(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a fresh run folder of ``job`` and read back."""
     return write_table(df, run_folder(df.sparkSession, job))

@@ -16,7 +16,7 @@ RATINGS_SCHEMA = "userId bigint, movieId bigint, rating double, rated_at timesta
 
 # The writer trims fields by default; leading and trailing spaces are data.
 _OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8", "multiLine": "true",
+    "header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     # Microsecond timestamps; the default layout keeps milliseconds only.
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -34,10 +34,12 @@ def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> Dat
 
 
 def read_movies_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
-    return read_csv(spark, path, MOVIES_SCHEMA, **options)
+    """The catalogue; titles may hold line breaks, so each file is read by one task."""
+    return read_csv(spark, path, MOVIES_SCHEMA, **{"multiLine": "true", **options})
 
 
 def read_ratings_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Ratings; they hold no text, so large files are split among tasks."""
     return read_csv(spark, path, RATINGS_SCHEMA, **options)
 
 

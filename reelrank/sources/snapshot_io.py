@@ -40,7 +40,8 @@ def publish_days(snap: DataFrame, root: str) -> None:
         "_day": F.lpad(F.dayofmonth("run_date").cast("string"), 2, "0"),
     }), "_year", "_month", "_day").withColumnsRenamed({"_year": "year", "_month": "month", "_day": "day"})
     (
-        out.write.mode("overwrite")
+        out.repartition(*_PARTS)  # one file a day
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
         .partitionBy(*_PARTS)
@@ -58,6 +59,17 @@ def publish_day(snap: DataFrame, root: str, day: dt.date) -> None:
     rows.write.mode("overwrite").option("ignoreNullFields", "false").json(f"{root}/{day_folder(day)}")
 
 
+def replace_days(snap: DataFrame, run_dates: DataFrame, root: str) -> None:
+    """Publish ``snap`` and empty the published days of ``run_dates`` that have no rows in it any more."""
+    publish_days(snap, root)
+    published = read_days(snap.sparkSession, root).select("run_date").distinct()
+    stale = published.join(run_dates.select("run_date").distinct(), "run_date", "left_semi").join(
+        snap.select("run_date").distinct(), "run_date", "left_anti"
+    )
+    for row in stale.collect():
+        publish_day(snap, root, row.run_date)
+
+
 def read_days(spark: SparkSession, root: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Published rows with ``run_date`` rebuilt from the folder names.
 

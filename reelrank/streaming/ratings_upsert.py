@@ -1,14 +1,16 @@
 """Continuous current-rating table from a stream of rating events.
 
-Valid events feed a streaming aggregation keyed by ``(userId, movieId)``
-whose state is the current rating: the ``max`` of ``(rated_at, rating)``,
-so a late event older than the stored one changes nothing and no watermark
-ever drops a pair. Each micro-batch's changed pairs are written to their
-own ``changes/batch=N`` folder; rewriting a batch after a restart replaces
-that folder, so replays never duplicate rows. Reading the table takes the
-latest change per pair. Invalid events go to a quarantine file sink.
-Progress and state live in checkpoint folders, so a stopped job resumes
-where it left off.
+Each micro-batch is reduced to the latest valid event of every pair and
+written to a folder of its own, so that a batch repeated after a restart
+replaces its rows. Nothing is kept in streaming state and no watermark drops
+late events: reading the table takes the latest change of every pair. Every
+few batches all changes so far are folded into one base, from which reading
+then starts, so reads don't slow down with the number of batches. Invalid
+events go to a quarantine file sink. Progress lives in checkpoint folders, so
+a stopped job resumes where it left off.
+
+Layout: ``kind=change/batch=N`` and ``kind=base/batch=N``, the latter holding
+everything up to batch ``N``.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelrank.operators.ratings import is_valid_rating
 
+#: Batches after which changes are folded into a base.
+FOLD_EVERY = 16
 RATINGS_SCHEMA = "userId bigint, movieId bigint, rating double, rated_at timestamp"
 
 
@@ -30,26 +34,28 @@ def rating_events(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def start_upsert(events: DataFrame, table: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
+def start_upsert(
+    events: DataFrame, table: str, checkpoint: str, *, available_now: bool = True, fold_every: int = FOLD_EVERY
+) -> StreamingQuery:
     """Start the upsert of valid events into the current-rating table at ``table``."""
-    latest = (
-        events.where(is_valid_rating(F.col("rating")))
-        .groupBy("userId", "movieId")
-        .agg(F.max(F.struct("rated_at", "rating")).alias("_latest"))
-    )
 
-    def write_changes(changed: DataFrame, batch_id: int) -> None:
-        changed.select(
-            "userId", "movieId", F.col("_latest.rating").alias("rating"), F.col("_latest.rated_at").alias("rated_at")
-        ).write.mode("overwrite").parquet(f"{table}/changes/batch={batch_id}")
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        valid = batch.where(is_valid_rating(F.col("rating")))
+        _latest(valid).write.mode("overwrite").parquet(f"{table}/kind=change/batch={batch_id}")
+        if (batch_id + 1) % fold_every == 0:
+            current = read_current(batch.sparkSession, table, before=batch_id)
+            current.write.mode("overwrite").parquet(f"{table}/kind=base/batch={batch_id}")
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(write_changes).option(
-        "checkpointLocation", f"{checkpoint}/upsert"
-    )
+    writer = events.writeStream.foreachBatch(write_changes).option("checkpointLocation", f"{checkpoint}/upsert")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _latest(events: DataFrame) -> DataFrame:
+    latest = events.groupBy("userId", "movieId").agg(F.max(F.struct("rated_at", "rating")).alias("_l"))
+    return latest.select("userId", "movieId", F.col("_l.rating").alias("rating"), F.col("_l.rated_at").alias("rated_at"))
+
+
 def start_quarantine(events: DataFrame, folder: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Append every invalid event, with its reason, to a Parquet file sink."""
     reason = F.when(F.col("rating").isNull(), F.lit("null_rating")).otherwise(F.lit("out_of_range"))
@@ -61,13 +67,17 @@ def start_quarantine(events: DataFrame, folder: str, checkpoint: str, *, availab
     return writer.start()
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current-rating table: the latest change of every pair."""
-    changes = spark.read.schema(f"{RATINGS_SCHEMA}, batch long").parquet(f"{table}/changes")
-    latest = changes.groupBy("userId", "movieId").agg(F.max(F.struct("rated_at", "rating")).alias("_l"))
-    return latest.select("userId", "movieId", F.col("_l.rating").alias("rating"), F.col("_l.rated_at").alias("rated_at"))
-
-
-def compact(spark: SparkSession, table: str, target: str) -> None:
-    """Write the current table once, deduplicated, to ``target``."""
-    read_current(spark, table).write.mode("overwrite").parquet(target)
+def read_current(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The current-rating table: the last base and the changes after it, the latest of every pair.
+
+    With ``before``, bases of that batch or later are left out.
+    """
+    stored = spark.read.schema(f"{RATINGS_SCHEMA}, kind string, batch long").parquet(table)
+    bases = stored.where("kind = 'base'")
+    if before is not None:
+        bases = bases.where(F.col("batch") < before)
+    start = bases.agg(F.max("batch")).first()[0]
+    if start is None:
+        return _latest(stored.where("kind = 'change'"))
+    after = (F.col("kind") == "change") & (F.col("batch") > start)
+    return _latest(stored.where(after | ((F.col("kind") == "base") & (F.col("batch") == start))))

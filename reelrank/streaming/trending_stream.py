@@ -1,6 +1,6 @@
 """Daily snapshots kept current while landed feed pages arrive as a stream.
 
-Each micro-batch is first landed (``landed/batch=N/run_date=D``, replaced
+Each micro-batch is first landed (``landed/run_date=D/batch=N``, replaced
 as a whole if the batch is replayed after a restart). Then every run date
 the batch touched is rebuilt from all pages landed for that date, so a late
 or retried fetch that changes which page or record wins updates its day,
@@ -47,12 +47,16 @@ def start_snapshots(
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("run_date").parquet(f"{landed_root}/batch={batch_id}")
+        (
+            batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy("run_date", "batch").parquet(landed_root)
+        )
         days = [r["run_date"] for r in batch.select("run_date").distinct().collect()]
         if not days:
             return
-        landed = spark.read.schema(f"{FEED_PAGES_SCHEMA}, batch long").parquet(landed_root)
-        touched = landed.where(F.col("run_date").isin(days)).drop("batch")
+        folders = [f"{landed_root}/run_date={day}" for day in days]
+        landed = spark.read.schema(f"{FEED_PAGES_SCHEMA}, batch long").option("basePath", landed_root)
+        touched = landed.parquet(*folders).drop("batch")
         dim = genre_dim.where(F.col("run_date").isin(days))
         snap = tr.snapshot(tr.feed_records(tr.usable_pages(touched)), dim)
         staged = f"{work}/staged/batch={batch_id}"

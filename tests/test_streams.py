@@ -24,12 +24,13 @@ def test_upsert_survives_restart(spark, sf001, scratch):
 
     out, ckpt = os.path.join(scratch, "current"), os.path.join(scratch, "ckpt")
     events = ratings_upsert.rating_events(spark, source, max_files_per_trigger=1)
-    ratings_upsert.start_upsert(events, out, ckpt).awaitTermination()
+    ratings_upsert.start_upsert(events, out, ckpt, fold_every=2).awaitTermination()
     os.rename(os.path.join(held_back, files[-1]), os.path.join(source, files[-1]))
     events = ratings_upsert.rating_events(spark, source, max_files_per_trigger=1)
-    ratings_upsert.start_upsert(events, out, ckpt).awaitTermination()
+    ratings_upsert.start_upsert(events, out, ckpt, fold_every=2).awaitTermination()
 
     got = ratings_upsert.read_current(spark, out)
     want = ra.current_ratings(spark.read.parquet(os.path.join(sf001, "ratings.parquet")))
     assert spark_rows(got)[1] == spark_rows(want.select(*got.columns))[1]
-    assert len(os.listdir(os.path.join(out, "changes"))) >= 4
+    assert len(os.listdir(os.path.join(out, "kind=change"))) >= 4
+    assert {"batch=1", "batch=3"} <= set(os.listdir(os.path.join(out, "kind=base")))
