@@ -105,12 +105,7 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
     null text counts as empty.
     """
     parents = session.scratch_table(replies(messages, id_col, text_col), "quotations")
-    above, changed = parents.select("doc_id", F.col("parent_id").alias("top"), F.lit(1).cast("long").alias("steps")), True
-    while changed:  # each round doubles the replies that are followed
-        higher = above.select(F.col("doc_id").alias("top"), F.col("top").alias("higher"), F.col("steps").alias("more"))
-        joined = session.scratch_table(above.join(higher, "top", "left"), "quotations")
-        changed = joined.where("higher is not null").limit(1).count() > 0
-        above = joined.select("doc_id", F.coalesce("higher", "top").alias("top"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"))
+    above = _first_messages(parents)
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield from zip(batch.column(0).to_pylist(), (own_text(t).decode() for t in utf8(batch.column(1))))
@@ -121,3 +116,25 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
         F.col("doc_id").alias("message_id"), F.coalesce("top", "doc_id").alias("conversation_id"),
         F.coalesce("steps", F.lit(0)).alias("reply"), "parent_id", "text",
     )
+
+
+def _first_messages(parents: DataFrame) -> DataFrame:
+    """``doc_id, top, steps``: the message that each reply leads back to, and over how many replies.
+
+    Each round doubles the replies that are followed, for those messages only
+    whose first one isn't reached yet.
+    """
+    higher = parents.select(F.col("doc_id").alias("top"), F.col("parent_id").alias("higher"))
+    found = session.scratch_table(
+        parents.withColumnRenamed("parent_id", "top").join(higher, "top", "left").select(
+            "doc_id", "top", F.lit(1).cast("long").alias("steps"), F.col("higher").isNull().alias("done")
+        ),
+        "quotations",
+    )
+    while found.where("not done").limit(1).count():
+        up = found.select(F.col("doc_id").alias("top"), F.col("top").alias("higher"), F.col("steps").alias("more"), F.col("done").alias("ends"))
+        moved = found.where("not done").join(up, "top").select(
+            "doc_id", F.col("higher").alias("top"), (F.col("steps") + F.col("more")).alias("steps"), F.col("ends").alias("done")
+        )
+        found = session.scratch_table(found.where("done").union(moved), "quotations")
+    return found.drop("done")
