@@ -63,7 +63,7 @@ def source_targets(
     left = F.sum("source_size").over(everything) * mix_share - F.coalesce(F.sum("limit").over(before), F.lit(0.0))
     weight_left = F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(before), F.lit(0.0))
     levels = ranked.withColumn("level", left / weight_left)
-    level = F.min(F.when(F.col("limit") > F.col("level") * F.col("weight"), F.col("level"))).over(everything)
+    level = F.max(F.when(F.col("limit") > F.col("level") * F.col("weight"), F.col("level"))).over(everything)
     target = F.coalesce(F.least("limit", level * F.col("weight")), F.col("limit"))
     return levels.select("source", "source_size", "docs", target.alias("target"))
 

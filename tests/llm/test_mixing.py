@@ -96,3 +96,11 @@ def test_mixed_texts_hold_the_taken_words(mixed):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id int, text string, source string")
     assert mixing.mixed_documents(docs).count() == 0
+
+
+def test_targets_with_several_sources_below_their_limit(spark):
+    rng = random.Random(1)
+    for n in (2, 7, 20):
+        sizes = {f"s{i:02}": rng.randint(900, 1100) for i in range(n)}
+        rows = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, size long")).collect()
+        assert {r.source: r.target for r in rows} == pytest.approx(plain_targets(sizes))
