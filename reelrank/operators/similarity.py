@@ -102,6 +102,41 @@ def similar_all_movies(vectors: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
+def unchanged_movies(before: DataFrame, today: DataFrame) -> DataFrame:
+    """``movieId`` of the movies with the same genres and the same namesakes in both ``movie_vectors`` tables.
+
+    Movies that share a title now and shared one then are counted together. If
+    there are as many of them as movies with either title, both groups are the
+    same.
+    """
+    both = today.select("movieId", "signature", F.col("title_key").alias("now")).join(
+        before.select("movieId", F.col("signature").alias("signature_then"), F.col("title_key").alias("then")), "movieId"
+    )
+    sizes = lambda vectors, key: vectors.groupBy(F.col("title_key").alias(key)).agg(F.count(F.lit(1)).alias(f"{key}_size"))
+    same_namesakes = (
+        both.groupBy("now", "then").agg(F.count(F.lit(1)).alias("shared"))
+        .join(sizes(today, "now"), "now").join(sizes(before, "then"), "then")
+        .where((F.col("shared") == F.col("now_size")) & (F.col("shared") == F.col("then_size")))
+    )
+    same_genres = both.where(F.col("signature") == F.col("signature_then"))
+    return same_genres.join(same_namesakes, ["now", "then"], "left_semi").select("movieId")
+
+
+def updated_neighbours(stored: DataFrame, before: DataFrame, today: DataFrame, k: int = 15) -> DataFrame:
+    """The neighbour table ``stored`` for ``before``, brought up to ``today``; ``recomputed`` marks new lists.
+
+    Only movies that are new or whose genres or namesakes changed are scored,
+    against all of today's movies. Other movies keep their lists as they are.
+    """
+    kept = unchanged_movies(before, today)
+    changed = today.join(kept, "movieId", "left_anti").select(F.col("movieId").alias("qid"), "movieId", F.lit(k).alias("qk"))
+    fresh = similar_to_movies(today, changed).select(
+        F.col("qid").alias("movieId"), "rank", F.col("movieId").alias("similar_movieId"), "content_score"
+    )
+    old = stored.join(kept, "movieId", "left_semi")
+    return old.withColumn("recomputed", F.lit(False)).unionByName(fresh.withColumn("recomputed", F.lit(True)))
+
+
 def similar_by_title(vectors: DataFrame, movies: DataFrame, title: DataFrame, k: int = 15) -> DataFrame:
     """Top ``k`` movies like the movie a one-column ``query_title`` frame names.
 

@@ -61,7 +61,7 @@ def _item_arrays(it: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Item ids (ascending), their vectors as one matrix, their exclusion keys."""
     it = it.sort_values("iid", kind="stable")
     iid = it["iid"].to_numpy(dtype=np.int64)
-    imat = np.stack(it["ivec"].to_numpy()).astype(np.float64)
+    imat = np.stack(it["ivec"].to_numpy()).astype(np.float64) if len(it) else np.zeros((0, 0))
     iex = it["iexcl"].fillna(_NO_KEY).to_numpy(dtype=np.int64)
     return iid, imat, iex
 

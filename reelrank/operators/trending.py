@@ -221,14 +221,14 @@ def release_window(releases: DataFrame, as_of: dt.date, days: int = LOOKBACK_DAY
     return releases.where(near & iso_date(F.col("release_date")).between(F.lit(start), F.lit(end)))
 
 
-def _popularity_order() -> list[Column]:
+def popularity_order() -> list[Column]:
     return [F.col("popularity").desc_nulls_last(), F.col("id")]
 
 
 def language_feed(in_window: DataFrame, limit: int = MAX_PAGES * PAGE_SIZE) -> DataFrame:
     """``language, place, id, popularity``: most popular releases per language."""
     langs = in_window.where(F.col("original_language").isNotNull() & (F.col("original_language") != ""))
-    w = Window.partitionBy("original_language").orderBy(*_popularity_order())
+    w = Window.partitionBy("original_language").orderBy(*popularity_order())
     ranked = langs.withColumn("place", F.row_number().over(w)).where(F.col("place") <= limit)
     return ranked.select(F.col("original_language").alias("language"), "place", "id", "popularity")
 
@@ -250,7 +250,7 @@ def popular_by_feed(
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    w = Window.partitionBy("feed").orderBy(*_popularity_order())
+    w = Window.partitionBy("feed").orderBy(*popularity_order())
     placed = union.withColumn("_place", F.row_number().over(w)).where(F.col("_place") <= max_pages * page_size)
     page = ((F.col("_place") - 1) / page_size).cast("int") + 1
     pos = ((F.col("_place") - 1) % page_size).cast("int")

@@ -19,10 +19,12 @@ from reelrank import session
 from reelrank.operators import collaborative as co
 from reelrank.operators import evaluation as ev
 from reelrank.operators import features as fe
+from reelrank.operators import fold_in
 from reelrank.operators import hybrid as hy
 from reelrank.operators import ratings as ra
 from reelrank.operators import requests as rq
 from reelrank.operators import similarity as si
+from reelrank.operators import titles as ti
 from reelrank.sources import csv_io, tables
 
 
@@ -126,6 +128,25 @@ def similar_all_movies_approx(spark: SparkSession, data_dir: str, k: int = 15) -
     return si.similar_all_movies(movie_vectors(spark, data_dir), k)
 
 
+def similar_all_movies_delta(spark: SparkSession, data_dir: str, stored: str | None = None, k: int = 15) -> DataFrame:
+    """The neighbour table of the earlier catalogue ``movies_before``, brought up to date and written anew.
+
+    ``stored`` is the path of that table; without it, it is built first.
+    Returns its columns and ``recomputed``.
+    """
+    before = si.movie_vectors(fe.clean_catalogue(tables.movies_before(spark, data_dir)))
+    before = session.scratch_table(before, "movie_vectors_before")
+    neighbours = spark.read.parquet(stored) if stored else session.scratch_table(si.similar_all_movies(before, k), "stored_neighbours")
+    updated = si.updated_neighbours(neighbours, before, movie_vectors(spark, data_dir), k)
+    return session.scratch_table(updated, "similar_all_movies_delta")
+
+
+def suggest_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest catalogue title of each requested title that no movie has exactly."""
+    requests = rq.of_kind(tables.rec_requests(spark, data_dir), "similar")
+    return ti.suggest_titles(requests.select(F.col("title").alias("query_title")), tables.movies(spark, data_dir))
+
+
 # --- collaborative and hybrid from factor tables ------------------------------
 
 def candidates(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
@@ -149,6 +170,11 @@ def candidates_for(user_factors: DataFrame, item_factors: DataFrame, requests: D
     return candidates(user_factors.join(asked, "id", "left_semi"), item_factors)
 
 
+def refresh_user_factors(spark: SparkSession, data_dir: str, item_factors: DataFrame) -> DataFrame:
+    """Every user's factors from their current ratings and fixed ``item_factors``, written as ``id, features, ratings``."""
+    return session.scratch_table(fold_in.user_factors(ratings_ingest(spark, data_dir), item_factors), "user_factors")
+
+
 def hybrid_ranking(cands: DataFrame, vectors: DataFrame, top_n: int | None = 10) -> DataFrame:
     """Candidates re-ranked by taste-profile similarity."""
     return hy.hybrid_scores(cands, vectors, top_n)
@@ -271,6 +297,54 @@ def als_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.holdout_report(model, training, test, day)
 
 
+#: Ranks and regularisations to choose from.
+TUNING_RANKS, TUNING_REG_PARAMS = (10, 20), (0.05, 0.1, 0.2)
+
+
+def als_tuning(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Choose ALS's rank and regularisation by cross-validation; save the best model's factors under ``folder``.
+
+    One row per setting: ``rank, regularisation, predicted, rmse, mean_rmse,
+    chosen``. The lowest error wins, then the lower rank, then the stronger
+    regularisation.
+    """
+    current = ratings_ingest(spark, data_dir)
+    settings = [(rank, reg) for rank in TUNING_RANKS for reg in TUNING_REG_PARAMS]
+    errors = ev.cross_validate(current, settings)
+    best = min(zip(settings, errors), key=lambda s: (s[1][1] if s[1][0] else 0.0, s[0][0], -s[0][1]))[0]
+    model = co.fit_als(current, rank=best[0], reg_param=best[1])
+    session.write_table(co.factor_table(model), f"{folder or session.run_folder(spark, 'als_tuning')}/factors")
+    rows = [(*setting, *error, setting == best) for setting, error in zip(settings, errors)]
+    return spark.createDataFrame(
+        rows, "rank int, regularisation double, predicted long, rmse double, mean_rmse double, chosen boolean"
+    )
+
+
+def recommender_comparison(spark: SparkSession, data_dir: str, listed: int = 5, liked_from: float = 4.0) -> DataFrame:
+    """How often each recommender lists movies that users go on to like.
+
+    The model and the popularity counts come from the ratings up to the day by
+    which 80% were made. A movie is liked if rated ``liked_from`` or more
+    later. Only users with ratings on both sides are scored.
+    """
+    current = ratings_ingest(spark, data_dir)
+    training, later = ev.time_split(current, ev.cut_day(current))
+    liked = later.where(F.col("rating") >= liked_from).join(training.select("userId").distinct(), "userId", "left_semi")
+    liked = session.scratch_table(liked.select("userId", "movieId"), "liked_movies")
+    factors = session.scratch_table(co.factor_table(co.fit_als(training)), "comparison_factors")
+    cands = candidates_for(*co.split_factors(factors), liked.withColumnRenamed("userId", "user_id"))
+    movies, vectors = tables.movies(spark, data_dir), movie_vectors(spark, data_dir)
+    popular = (
+        training.join(movies, "movieId", "left_semi").groupBy("movieId").count()
+        .orderBy(F.desc("count"), "movieId").limit(listed)
+    )
+    return ev.hit_rates(liked, {
+        "collaborative": co.with_titles(cands, movies, listed),
+        "hybrid": hybrid_ranking(_in_catalogue(cands, vectors), vectors, listed),
+        "popular": popular,
+    })
+
+
 # --- CSV files ---------------------------------------------------------------
 
 def catalogue_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,3 +160,19 @@ SELECT userId, count(*) AS n_ratings, avg(rating) AS mean_rating, stddev_samp(ra
 FROM current
 GROUP BY userId
 """
+
+_BEFORE = "WITH movies AS (SELECT * FROM movies_before)"
+_NAMESAKES = "SELECT title, list(movieId ORDER BY movieId) AS namesakes FROM"
+
+SIMILAR_ALL_MOVIES_DELTA = f"""
+WITH today AS (SELECT movieId, title, list_sort(genres) AS genres FROM ({MOVIES_INGEST})),
+earlier AS ({_BEFORE} SELECT movieId, title, list_sort(genres) AS genres FROM ({MOVIES_INGEST})),
+kept AS (
+  SELECT t.movieId FROM today t JOIN earlier e ON e.movieId = t.movieId AND e.genres = t.genres
+  JOIN ({_NAMESAKES} today GROUP BY title) tn ON tn.title = t.title
+  JOIN ({_NAMESAKES} earlier GROUP BY title) en ON en.title = e.title AND en.namesakes = tn.namesakes
+)
+SELECT s.*, false AS recomputed FROM ({_BEFORE} SELECT * FROM ({SIMILAR_ALL_MOVIES})) s WHERE movieId IN (FROM kept)
+UNION ALL
+SELECT s.*, true AS recomputed FROM ({SIMILAR_ALL_MOVIES}) s WHERE movieId NOT IN (FROM kept)
+"""

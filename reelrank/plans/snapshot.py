@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank import session
 from reelrank.operators import trending as tr
+from reelrank.operators import trending_history as th
 from reelrank.sources import snapshot_io, tables
 
 AS_OF = dt.date(2024, 6, 30)
@@ -119,6 +120,11 @@ def snapshot_read_back(
     return snapshot_io.read_days(spark, root, start, end)
 
 
+def trending_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What entered, stayed in or left each day's snapshot, and since when it trends."""
+    return th.movers(session.scratch_table(build_snapshot(spark, data_dir), "trending_movers"))
+
+
 # --- feeds paged straight from the releases table ----------------------------
 
 def release_window(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -149,3 +155,17 @@ def trending_from_releases(
     root = root or session.run_folder(spark, "trending_from_releases")
     snapshot_io.publish_day(snap, root, as_of)
     return snapshot_io.read_days(spark, root, as_of, as_of).drop("run_date")
+
+
+def trending_backfill(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish every run date's snapshot from the dated history of releases, as that day would have seen it.
+
+    Run dates are those with a genre response. A rerun on the same ``root``
+    replaces each of them, also those that became empty.
+    """
+    responses = tables.genre_responses(spark, data_dir)
+    feeds = th.dated_feeds(tables.release_changes(spark, data_dir), responses)
+    snap = session.scratch_table(tr.snapshot(feeds, tr.genre_dim_daily(responses)), "trending_backfill_staged")
+    root = root or session.run_folder(spark, "trending_backfill")
+    snapshot_io.replace_days(snap, responses, root)
+    return snapshot_io.read_days(spark, root)

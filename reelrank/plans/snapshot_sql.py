@@ -205,3 +205,46 @@ SELECT k.id, coalesce(title, 'N/A') AS title, coalesce(original_language, 'N/A')
        coalesce(vote_average, 0.0) AS vote_average, release_date, coalesce(popularity, 0.0) AS popularity,
        coalesce(gn.genres, []::VARCHAR[]) AS genres, 2024 AS year, 6 AS month, 30 AS day
 FROM kept k LEFT JOIN gname gn USING (id)"""
+
+TRENDING_MOVERS = f"""WITH {_RECORDS},
+days AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS nr FROM (SELECT DISTINCT run_date FROM defaulted)),
+snap AS (SELECT nr, nr + 1 AS next_nr, run_date, id, title, popularity FROM defaulted JOIN days USING (run_date)),
+starts AS (SELECT s.id, s.nr, s.run_date FROM snap s WHERE NOT EXISTS (SELECT 1 FROM snap p WHERE p.id = s.id AND p.next_nr = s.nr)),
+pairs AS (
+  SELECT coalesce(c.nr, p.next_nr) AS day_nr, coalesce(c.nr, p.nr) AS held, coalesce(c.id, p.id) AS id,
+         CASE WHEN p.id IS NULL THEN 'new' WHEN c.id IS NULL THEN 'gone' ELSE 'kept' END AS change,
+         CASE WHEN c.id IS NULL THEN p.title ELSE c.title END AS title,
+         c.popularity AS popularity, p.popularity AS previous_popularity
+  FROM snap c FULL JOIN snap p ON c.id = p.id AND c.nr = p.next_nr
+)
+SELECT d.run_date, x.id, change, title, popularity, previous_popularity, max(s.run_date) AS since
+FROM pairs x JOIN days d ON d.nr = x.day_nr JOIN starts s ON s.id = x.id AND s.nr <= x.held
+GROUP BY ALL"""
+
+TRENDING_BACKFILL = f"""WITH {_RECORDS},
+standing AS (
+  SELECT a.run_date AS of_day, c.* FROM (SELECT DISTINCT run_date FROM genre_responses) a
+  JOIN release_changes c ON c.changed_on <= a.run_date
+  QUALIFY row_number() OVER (PARTITION BY a.run_date, c.id ORDER BY c.changed_on DESC, c.change_id DESC) = 1
+),
+shown AS (
+  SELECT * FROM standing
+  WHERE regexp_full_match(release_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND TRY_CAST(release_date AS DATE) BETWEEN of_day - 3650 AND of_day
+),
+listed AS (
+  SELECT * FROM shown QUALIFY row_number() OVER (PARTITION BY of_day ORDER BY popularity DESC NULLS LAST, id) <= 40
+  UNION
+  SELECT * FROM shown WHERE original_language = 'hi'
+  QUALIFY row_number() OVER (PARTITION BY of_day ORDER BY popularity DESC NULLS LAST, id) <= 40
+),
+ids AS (SELECT of_day, id, unnest(genre_ids) AS g, unnest(range(CAST(len(genre_ids) AS BIGINT))) AS gpos FROM listed),
+names AS (
+  SELECT i.of_day, i.id, list(CASE WHEN x.id IS NULL THEN 'Unknown' ELSE x.name END ORDER BY gpos) AS genres
+  FROM ids i LEFT JOIN dim x ON x.run_date = i.of_day AND x.id = i.g GROUP BY i.of_day, i.id
+)
+SELECT l.of_day AS run_date, l.id, coalesce(title, 'N/A') AS title, coalesce(original_language, 'N/A') AS original_language,
+       coalesce(vote_average, 0.0) AS vote_average, release_date, coalesce(popularity, 0.0) AS popularity,
+       coalesce(n.genres, []::VARCHAR[]) AS genres, year(l.of_day) AS year, month(l.of_day) AS month, day(l.of_day) AS day
+FROM listed l LEFT JOIN names n ON n.of_day = l.of_day AND n.id = l.id
+WHERE l.id <> 0"""

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("ratings", "movies", "releases", "feed_pages", "genre_responses", "rec_requests")
+TABLES = ("ratings", "movies", "releases", "feed_pages", "genre_responses", "rec_requests", "movies_before", "release_changes")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -45,6 +45,18 @@ def movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "movies").select("movieId", "title", "genres")
 
 
+def movies_before(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue as it was when the stored neighbour table was built."""
+    return read_table(spark, data_dir, "movies_before").select("movieId", "title", "genres")
+
+
+def release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated history of ``releases``: each row is the record from ``changed_on`` on."""
+    return read_table(spark, data_dir, "release_changes").select(
+        "change_id", "changed_on", "id", "title", "original_language", "vote_average", "release_date", "popularity", "genre_ids"
+    )
+
+
 def releases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "releases").select(
         "id", "title", "original_language", "vote_average", "release_date", "popularity", "genre_ids"

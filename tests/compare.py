@@ -11,7 +11,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("ratings", "movies", "releases", "feed_pages", "genre_responses", "rec_requests")
+TABLES = ("ratings", "movies", "releases", "feed_pages", "genre_responses", "rec_requests", "movies_before", "release_changes")
 
 
 def duck(data_dir: str, views: dict[str, pd.DataFrame] | None = None) -> duckdb.DuckDBPyConnection:
