@@ -9,7 +9,7 @@ meets each item block once (the block, not the row, is replicated), and a
 vectorised task multiplies the two matrices and keeps only the few best
 items per query. A final per-query window merges the block winners. When
 the item side is small (a catalogue of movies usually is), its matrix is
-broadcast instead and the query side is scored without being shuffled.
+broadcast instead and the query side is scored and ranked without a shuffle.
 
 Ranking may use a rounded score (``rank_slack``): a block then also keeps
 items within the slack of its k-th score, and at most k items per distinct
@@ -171,23 +171,35 @@ def top_k_by_dot(
     grid_given = n_query_blocks is not None and n_item_blocks is not None
     n_items, dim = items.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("ivec")), F.lit(0))).first()
 
+    order_key = rank_key if round_ranking else lambda score: score
     if not grid_given and n_items * max(dim, 1) * 8 <= broadcast_item_bytes:
-        winners = _broadcast_winners(queries, items, slack)
-    else:
-        queries = session.write_table(queries, f"{folder}/queries")
-        if not grid_given:
-            parallelism = spark.sparkContext.defaultParallelism
-            n_query_blocks, n_item_blocks = block_grid(queries.count(), n_items, pairs_per_task, parallelism)
-        winners = _grid_winners(queries, items, slack, n_query_blocks, n_item_blocks)
-
-    order_key = rank_key(F.col("score")) if round_ranking else F.col("score")
-    w = Window.partitionBy("qid").orderBy(order_key.desc(), F.col("iid"))
-    ranked = winners.withColumn("rank", F.row_number().over(w))
+        # A task has seen all items for its queries, so ranking needs no shuffle.
+        best = F.transform(
+            F.arrays_zip("iids", "scores"),
+            lambda x: F.struct((F.lit(0.0) - order_key(x["scores"])).alias("key"), x["iids"].alias("iid"), x["scores"].alias("score")),
+        )
+        ranked = _broadcast_winners(queries, items, slack).select(
+            "qid", F.posexplode(F.slice(F.array_sort(best), F.lit(1), F.col("qk"))).alias("pos", "item")
+        )
+        return ranked.select("qid", (F.col("pos") + 1).alias("rank"), "item.iid", "item.score")
+
+    queries = session.write_table(queries, f"{folder}/queries")
+    n_queries, k_max = queries.agg(F.count(F.lit(1)), F.coalesce(F.max("qk"), F.lit(0))).first()
+    if not grid_given:
+        parallelism = spark.sparkContext.defaultParallelism
+        n_query_blocks, n_item_blocks = block_grid(n_queries, n_items, pairs_per_task, parallelism)
+    winners = _grid_winners(queries, items, slack, n_query_blocks, n_item_blocks)
+    w = Window.partitionBy("qid").orderBy(order_key(F.col("score")).desc(), F.col("iid"))
+    # The constant bound lets Spark cut each query's winners before the shuffle.
+    ranked = winners.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k_max)
     return ranked.where(F.col("rank") <= F.col("qk")).select("qid", "rank", "iid", "score")
 
 
 def _broadcast_winners(queries: DataFrame, items: DataFrame, slack: float) -> DataFrame:
-    """Score each query partition against the whole (size-checked) item matrix."""
+    """Score each query partition against the whole (size-checked) item matrix.
+
+    Returns ``qid, qk, iids, scores``: one row per query, its winners in two arrays.
+    """
     spark = queries.sparkSession
     arrays = _item_arrays(items.toArrow().to_pandas())
     shared = spark.sparkContext.broadcast(arrays)
@@ -195,9 +207,17 @@ def _broadcast_winners(queries: DataFrame, items: DataFrame, slack: float) -> Da
     def score(batches):
         iid, imat, iex = shared.value
         for q in batches:
-            yield _winners(q, iid, imat, iex, slack)
-
-    return queries.select("qid", "qvec", "qk", "qexcl").mapInPandas(score, CANDIDATE_SCHEMA)
+            found = _winners(q, iid, imat, iex, slack)
+            first = np.flatnonzero(found["qid"].ne(found["qid"].shift()))
+            split = lambda column: np.split(found[column].to_numpy(), first[1:]) if len(first) else []
+            yield pd.DataFrame({
+                "qid": found["qid"].to_numpy()[first], "qk": found["qk"].to_numpy()[first],
+                "iids": pd.Series(split("iid"), dtype=object), "scores": pd.Series(split("score"), dtype=object),
+            })
+
+    return queries.select("qid", "qvec", "qk", "qexcl").mapInPandas(
+        score, "qid long, qk int, iids array<long>, scores array<double>"
+    )
 
 
 def _grid_winners(

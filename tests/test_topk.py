@@ -68,3 +68,11 @@ def test_broadcast_and_grid_agree(spark):
     assert sorted(small.collect()) == sorted(gridded.collect())
     got = {(r.qid, r.rank, r.iid, round(r.score, 9)) for r in small.collect()}
     assert got == _brute(queries, items, True)
+
+
+def test_plans_shuffle_no_more_than_they_must(spark):
+    queries = spark.createDataFrame([(1, [1.0], 2, None)], "qid long, qvec array<double>, qk int, qexcl long")
+    items = spark.createDataFrame([(i, [1.0], None) for i in range(4)], "iid long, ivec array<double>, iexcl long")
+    plan = lambda **how: top_k_by_dot(queries, items, **how)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan()
+    assert "WindowGroupLimit" in plan(n_query_blocks=1, n_item_blocks=2)
