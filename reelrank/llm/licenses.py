@@ -5,6 +5,10 @@ longest series of them in the same order in both is kept, and the gaps between
 them are aligned in the same way; a gap where every word is repeated pairs the
 first occurrences, the second ones, and so on. How much of the template is covered tells
 how surely the passage is that notice, edits and line breaks aside.
+
+The templates are whole licenses, the headers that these tell authors to put
+into their files, and the short lines that often stand for them. Licenses that
+begin alike are told apart by the whole passage.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +24,17 @@ from pyspark.sql import DataFrame
 
 from reelrank.llm.texts import keyed, map_batches, utf8
 
-#: Notices by license name, as authors put them into files and pages.
-NOTICES = [
+#: Short notices by license name, as authors put them into files and pages.
+_LINES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
@@ -35,7 +43,49 @@ NOTICES = [
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work"),
     ("All-rights-reserved", "All rights reserved"),
+    (
+        "Apache-2.0",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless "
+        "required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+        '"AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the '
+        "specific language governing permissions and limitations under the License.",
+    ),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+        "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
 ]
+
+
+def _gnu_headers() -> Iterator[tuple[str, str]]:
+    """The sentence that grants the license in the header of each GNU license, in its three usual forms.
+
+    What follows it, on warranty and where to get a copy, is the same for all versions.
+    """
+    for name, license, version in [
+        ("GPL-1.0", "GNU General Public License", "1"), ("GPL-2.0", "GNU General Public License", "2"),
+        ("GPL-3.0", "GNU General Public License", "3"), ("LGPL-2.0", "GNU Library General Public License", "2"),
+        ("LGPL-2.1", "GNU Lesser General Public License", "2.1"), ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+        ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ]:
+        for terms in (
+            f"{license} as published by the Free Software Foundation, either version {version} of the License, or (at your "
+            "option) any later version",
+            f"{license} as published by the Free Software Foundation, version {version} of the License",
+            f"{license} version {version} as published by the Free Software Foundation",
+        ):
+            yield name, f"This program is free software: you can redistribute it and/or modify it under the terms of the {terms}"
+
+
+def _full_texts() -> Iterator[tuple[str, str]]:
+    for file in sorted(files(__package__).joinpath("notices").iterdir(), key=lambda f: f.name):
+        yield file.name.removesuffix(".txt"), file.read_text("utf-8")
+
+
+#: Every template by license name: short lines, headers and whole licenses.
+NOTICES = [*_LINES, *_gnu_headers(), *_full_texts()]
 #: Share of a template's words that a passage must have in order, and share of the passage that they must make up.
 COVERAGE = 0.8
 
@@ -95,14 +145,39 @@ def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return rise[::-1]
 
 
-def scan(text: bytes, templates: list[tuple[str, list[bytes]]], coverage: float = COVERAGE) -> list[tuple[str, int, int, float]]:
-    """License, first word, end and coverage of each notice in a text; where notices overlap, the best one."""
+class WordCounts:
+    """How often each word occurs in each template, to pass over the templates that a text cannot cover."""
+
+    def __init__(self, templates: list[tuple[str, list[bytes]]]):
+        self.sizes = np.array([len(template) for _, template in templates])
+        self.rows = {word: row for row, word in enumerate(sorted({w for _, template in templates for w in template}))}
+        self.counts = np.zeros((len(self.rows), len(templates)), np.int32)
+        for column, (_, template) in enumerate(templates):
+            for word, count in Counter(template).items():
+                self.counts[self.rows[word], column] = count
+
+    def within_reach(self, words: list[bytes], coverage: float) -> list[int]:
+        """Places of the templates of which the text has enough words, in whatever order."""
+        have = [(self.rows[word], count) for word, count in Counter(words).items() if word in self.rows]
+        rows, counts = np.array(have, np.int64).reshape(-1, 2).T
+        common = np.minimum(self.counts[rows], counts[:, None]).sum(axis=0)
+        return np.flatnonzero(common >= coverage * self.sizes).tolist()
+
+
+def scan(
+    text: bytes, templates: list[tuple[str, list[bytes]]], coverage: float = COVERAGE, counts: WordCounts | None = None
+) -> list[tuple[str, int, int, float]]:
+    """License, first word, end and coverage of each notice in a text; where notices overlap, the best one.
+
+    That is the one with the most words in common with its template, less the
+    words that only one of them has: a whole license rather than a line of it,
+    and of two licenses that begin alike the one that also goes on alike.
+    ``counts`` are those of ``templates``, if they are at hand.
+    """
     words, matches = words_of(text), []
-    distinct = set(words)
-    for name, template in templates:
-        missing = len(template) - int(np.ceil(coverage * len(template)))
-        if len(set(template) - distinct) <= missing:
-            matches += [(name, *m) for m in _occurrences(words, template, coverage)]
+    for place in (counts or WordCounts(templates)).within_reach(words, coverage):
+        name, template = templates[place]
+        matches += [(name, *m) for m in _occurrences(words, template, coverage)]
     kept: list[tuple[str, int, int, float]] = []
     for match in sorted(matches, key=lambda m: (-m[4], m[1] - m[2], m[1], m[0])):
         if all(match[2] <= start or end <= match[1] for _, start, end, _ in kept):
@@ -110,14 +185,14 @@ def scan(text: bytes, templates: list[tuple[str, list[bytes]]], coverage: float
     return sorted(kept, key=lambda m: m[1])
 
 
-def _occurrences(words: list[bytes], template: list[bytes], coverage: float) -> Iterator[tuple[int, int, float, float]]:
-    """Start, end, coverage and closeness of each passage that covers the template.
+def _occurrences(words: list[bytes], template: list[bytes], coverage: float) -> Iterator[tuple[int, int, float, int]]:
+    """Start, end, coverage and common less other words of each passage that covers the template.
 
     Passages are looked for in overlapping windows, each long enough for any
     passage that begins in its first part, and only where enough words of the
     template occur.
     """
-    own, size = set(template), len(template)
+    own, size = Counter(template), len(template)
     longest, step = int(size / coverage), max(1, size // 4)
     seen = np.concatenate([[0], np.cumsum([w in own for w in words])])
     starts = np.arange(0, len(words), step)
@@ -127,25 +202,30 @@ def _occurrences(words: list[bytes], template: list[bytes], coverage: float) ->
         start = max(start, done)
         # A window may cut a notice short; a second one begins with what was found.
         for _ in range(2):
-            pairs = _trimmed(align(template, words[start : start + longest + step]), size)
+            window = words[start : start + longest + step]
+            if (own & Counter(window)).total() < coverage * size:
+                break
+            pairs = _trimmed(align(template, window), size)
             if len(pairs) < coverage * size:
                 break
             first, end = pairs[0][1] + start, pairs[-1][1] + start + 1
             start = first
         else:
             if len(pairs) >= coverage * (end - first):
-                yield first, end, len(pairs) / size, 2 * len(pairs) / (size + end - first)
+                yield first, end, len(pairs) / size, 3 * len(pairs) - size - (end - first)
                 done = end
 
 
 def _trimmed(pairs: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
     """The pairs without those at either end that lie too far off to be part of the notice."""
-    closeness = lambda p: 2 * len(p) / (size + p[-1][1] - p[0][1] + 1) if p else 0.0
-    best = pairs
-    for start in range(min(len(pairs), size // 4 + 1)):
-        for end in range(len(pairs), max(start, len(pairs) - size // 4 - 1), -1):
-            best = max(best, pairs[start:end], key=closeness)
-    return best
+    if not pairs:
+        return pairs
+    places = np.array([place for _, place in pairs])
+    starts = np.arange(min(len(pairs), size // 4 + 1))[:, None]
+    ends = np.arange(len(pairs), max(0, len(pairs) - size // 4 - 1), -1)[None]
+    closeness = np.where(starts < ends, 2 * (ends - starts) / (size + np.maximum(0, places[ends - 1] - places[starts]) + 1), 0)
+    start, end = np.unravel_index(closeness.argmax(), closeness.shape)
+    return pairs[starts[start, 0] : ends[0, end]]
 
 
 def license_notices(
@@ -162,11 +242,12 @@ def license_notices(
     ``coverage`` in the order of the text. Null and empty texts have none.
     """
     templates = [(name, words_of(text.encode())) for name, text in notices]
+    counts = WordCounts(templates)
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         names = "license", "start", "end", "coverage"
         for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
-            yield doc, [dict(zip(names, found)) for found in scan(text, templates, coverage)]
+            yield doc, [dict(zip(names, found)) for found in scan(text, templates, coverage, counts)]
 
     schema = "doc_id long, notices array<struct<license:string, start:int, end:int, coverage:double>>"
     return map_batches(keyed(docs, id_col, text_col), rows, schema)

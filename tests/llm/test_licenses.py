@@ -3,6 +3,7 @@ import random
 from reelrank.llm import licenses
 
 TEMPLATES = [(name, licenses.words_of(text.encode())) for name, text in licenses.NOTICES]
+COUNTS = licenses.WordCounts(TEMPLATES)
 
 
 def longest_common(a, b):
@@ -29,7 +30,7 @@ def test_alignment_is_common_and_near_the_longest():
 
 
 def found(text):
-    return [m[0] for m in licenses.scan(text.encode(), TEMPLATES)]
+    return [m[0] for m in licenses.scan(text.encode(), TEMPLATES, counts=COUNTS)]
 
 
 def test_every_notice_is_found_once_in_long_texts():
@@ -48,6 +49,42 @@ def test_edited_and_partial_notices():
     assert found("Licensed under the Apache way of life") == []
 
 
+GNU = """
+ * {0} is free software; you can redistribute it and/or modify it under the
+ * terms of the {1} as published by
+ * the Free Software Foundation; either version {2} of the License, or (at your
+ * option) any later version.
+ *
+ * {0} is distributed in the hope that it will be useful, but WITHOUT ANY
+ * WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS
+ * FOR A PARTICULAR PURPOSE.  See the {1} for more details."""
+
+
+def test_standard_headers_by_license_and_version():
+    for name, license, version in [
+        ("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"),
+        ("LGPL-2.1", "GNU Lesser General Public License", "2.1"), ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+        ("AGPL-3.0", "GNU Affero General Public License", "3"),
+    ]:
+        header = GNU.format("This program", license, version)
+        received = f" You should have received a copy of the {license} along with this program"
+        for text in (
+            header, header.replace("This program", "Sorter"), f"{header}{received}. If not, see <http://www.gnu.org/licenses/>.",
+            f"{header}{received}; if not, write to the Free Software Foundation, Inc., 59 Temple Place, Boston, MA 02111 USA",
+        ):
+            assert found(text) == [name]
+
+
+def test_whole_licenses_that_begin_alike():
+    whole = {name: text for name, text in licenses.NOTICES if len(text) > 500}
+    assert {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "MIT", "ISC", "Unlicense"} <= whole.keys()
+    for name in "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause", "MIT", "MIT-0", "ISC", "0BSD", "BSL-1.0", "Unlicense":
+        edited = whole[name].replace("COPYRIGHT HOLDER", "REGENTS OF THE COLLEGE").replace("\n", "\n# ")
+        assert found(f"Copyright (c) 2020 A. Writer\n\n{edited}\n\nimport os") == [name]
+    terms = whole["GPL-3.0"].split("END OF TERMS AND CONDITIONS")[0]
+    assert found(f"words before {terms} words after") == ["GPL-3.0"]
+
+
 def test_rows_without_text(spark):
     rows = [(1, None, 0), (2, "", 0), (None, "All rights reserved.", 0), (3, "x " * 50000 + "All rights reserved", 0)]
     frame = spark.createDataFrame(rows + rows[3:], "doc_id long, text string, notices int")
