@@ -2,7 +2,8 @@
 
 A reply carries the text it answers as quoted lines, marked by ``>`` once for
 each level. Quoted passages are hashed after normalising and joined to the
-messages that wrote them first, which tells what each message replies to.
+messages that wrote them, which tells what each message replies to. Where
+several wrote the same, what they quote themselves tells them apart.
 Following the replies upwards gives conversations; their texts come without
 the quotes.
 """
@@ -12,13 +13,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank import session
-from reelrank.llm.texts import keyed, map_batches, utf8
+from reelrank.llm.texts import id_bounds, keyed, map_batches, utf8
+
+#: Messages in a range of ids; writers of a common passage are searched range by range.
+PART_MESSAGES = 1 << 10
 
 _MARKS = re.compile(rb"[ \t]*((?:>[ \t]?)+)")
 #: A line that introduces a quote, such as "On Monday, A. wrote:".
@@ -47,23 +52,33 @@ def own_text(text: bytes) -> bytes:
     return b"\n".join(line for level, line in levels(text) if level == 0).strip(b"\r\n")
 
 
-def passages(text: bytes) -> set[tuple[int, int, int]]:
-    """Level, hash and number of words of every paragraph and every line.
+def passages(text: bytes) -> set[tuple[int, int, int, int, int]]:
+    """Level, hash, number of words, rank and key of every paragraph and every line.
 
     Lines find passages that were quoted in part, paragraphs those whose lines
-    were wrapped anew. Case, punctuation and spacing don't count.
+    were wrapped anew. Case, punctuation and spacing don't count. A passage
+    has up to three keys to find it by, the surest first: with the nearest
+    paragraph above it that it quotes, with the nearest one below, and alone.
     """
-    found, held, at = set(), [], 0
+    found, held, at = [], [], 0
     for level, line in [*levels(text), (-1, b"")]:
         words = line.translate(_NORMAL).split()
         if held and (level != at or not words):
-            found.add((at, _hash(held), len(held)))
+            found.append((at, _hash(held), len(held), True))
             held = []
         at = level
         if words:
-            found.add((level, _hash(words), len(words)))
+            found.append((level, _hash(words), len(words), False))
             held += words
-    return found
+    keys = {(level, passage, words, 2, passage) for level, passage, words, _ in found}
+    for rank, order in enumerate((found, reversed(found))):
+        nearest: dict[int, int] = {}
+        for level, passage, words, paragraph in order:
+            if level + 1 in nearest:
+                keys.add((level, passage, words, rank, _hash([b"%d %d %d" % (rank, passage, nearest[level + 1])])))
+            if paragraph:
+                nearest[level] = passage
+    return keys
 
 
 def _hash(words: list[bytes]) -> int:
@@ -73,26 +88,49 @@ def _hash(words: list[bytes]) -> int:
 def replies(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """``doc_id, parent_id``: what each message replies to, for those whose quotes can be found.
 
-    Ids must ascend in the order of writing. A passage belongs to the first
-    message that wrote it, so common phrases don't link messages to many
-    others. Of the messages quoted at the lowest level that links to any, the
-    one with the most quoted words counts, the earliest if several have them.
+    Ids must ascend in the order of writing. Each quoted passage has one
+    original: the nearest earlier message that wrote it below or above the
+    same quote, or else the nearest earlier one that wrote it at all. Of the
+    messages quoted at the lowest level that links to any, the one with the
+    most quoted words counts, the earliest if several have them.
     """
+    messages = keyed(messages, id_col, text_col)
+    bounds = id_bounds(messages, "doc_id", PART_MESSAGES)
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
             if doc is not None:
-                yield from ((doc, *passage) for passage in passages(text))
-
-    schema = "doc_id long, level int, passage long, words int"
-    found = session.scratch_table(map_batches(keyed(messages, id_col, text_col), rows, schema), "quotations")
-    quoted = found.where("level > 0")
-    first = found.where("level = 0").groupBy("passage").agg(F.min("doc_id").alias("parent_id"))
-    votes = quoted.join(first, "passage").where("parent_id < doc_id").groupBy("doc_id", "level", "parent_id").agg(F.sum("words").alias("words"))
+                part = int(np.searchsorted(bounds, doc))
+                yield from ((doc, part, *passage) for passage in passages(text))
+
+    schema = "doc_id long, part int, level int, passage long, words int, rank int, key long"
+    found = _with_writers(session.scratch_table(map_batches(messages, rows, schema), "quotations"))
+    original = F.min(F.struct("rank", (-F.col("writer")).alias("nearest"))).alias("original")
+    votes = (
+        found.groupBy("doc_id", "level", "passage").agg(F.first("words").alias("words"), original)
+        .groupBy("doc_id", "level", (-F.col("original.nearest")).alias("parent_id")).agg(F.sum("words").alias("words"))
+    )
     best = F.min(F.struct("level", -F.col("words"), "parent_id")).alias("best")
     return votes.groupBy("doc_id").agg(best).select("doc_id", "best.parent_id")
 
 
+def _with_writers(found: DataFrame) -> DataFrame:
+    """The quoted passages of ``found`` with ``writer``, the nearest earlier message that wrote their key; others are left out.
+
+    It is looked for in the same range of ids first, then in the last range
+    before that has one, so that no task gets all messages with a common passage.
+    """
+    wrote = F.when(F.col("level") == 0, F.col("doc_id"))
+    # A message's quotes come before its own words, which they cannot stem from.
+    inside = Window.partitionBy("key", "part").orderBy("doc_id", F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = found.groupBy("key", "part").agg(F.max(wrote).alias("last")).select(
+        "key", "part", F.last("last", ignorenulls=True).over(before).alias("earlier")
+    )
+    near = found.withColumn("near", F.last(wrote, ignorenulls=True).over(inside)).where("level > 0")
+    return near.join(earlier, ["key", "part"]).withColumn("writer", F.coalesce("near", "earlier")).where("writer is not null")
+
+
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Every message in its conversation, without quotes.
 

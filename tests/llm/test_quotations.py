@@ -29,3 +29,19 @@ def test_long_chain(spark):
     mail = [(i, (f"> line number {i - 1}\n" if i else "") + f"line number {i}") for i in range(37)]
     got = quotations.conversations(spark.createDataFrame(mail, "message_id long, text string")).collect()
     assert {(r.message_id, r.conversation_id, r.reply) for r in got} == {(i, 0, i) for i in range(37)}
+
+
+def test_repeated_messages_are_told_apart(spark, monkeypatch):
+    # Invented mail: two conversations with the same question and the same answer, mixed in time.
+    mail = [
+        (1, "Can you help?"), (2, "> Can you help?\nWith what?"), (100, "Can you help?"), (101, "> Can you help?\nYes"),
+        (102, "Is it late?"), (103, "> Is it late?\nYes"), (104, ">> Can you help?\n> Yes\nThanks"),
+        (105, "Thanks\n> Yes\n>> Is it late?"), (106, "> Yes\nGood"),
+    ]
+    want = {1: None, 2: 1, 100: None, 101: 100, 102: None, 103: 102, 104: 101, 105: 103, 106: 103}
+    frame = spark.createDataFrame(mail, "message_id long, text string")
+    for part in (1 << 10, 2, 1):
+        monkeypatch.setattr(quotations, "PART_MESSAGES", part)
+        got = quotations.conversations(frame).collect()
+        assert {r.message_id: r.parent_id for r in got} == want
+        assert {r.message_id for r in got if r.conversation_id == 100} == {100, 101, 104}
