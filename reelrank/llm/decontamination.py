@@ -37,14 +37,14 @@ def words_of(text: bytes) -> list[bytes]:
 class WindowSet:
     """Benchmark windows by length, each with the items it occurs in."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window_words: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], window_words: int):
         self.by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
         for item, text in items:
             words = words_of(text)
             length = min(window_words, len(words))
             windows = self.by_length.setdefault(length, defaultdict(set)) if length else {}
             for start in range(len(words) - length + 1 if length else 0):
-                windows[tuple(words[start : start + length])].add(item)
+                windows[tuple(words[start : start + length])].update([] if item is None else [item])
         self.vocabulary = {w for windows in self.by_length.values() for window in windows for w in window}
 
     def hits(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
@@ -60,7 +60,7 @@ class WindowSet:
             for length, windows in self.by_length.items():
                 for at in range(start, end - length + 1):
                     owners = windows.get(tuple(words[at : at + length]))
-                    if owners:
+                    if owners is not None:
                         items |= owners
                         found.append((at, at + length))
         return merged(found), items
@@ -95,7 +95,7 @@ def _passes(
     """
     rows = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).cast("string").alias("text"))
     items, held = [], 0
-    for item, text in rows.where("item is not null and text is not null").toLocalIterator():
+    for item, text in rows.where("text is not null").toLocalIterator():
         data = text.encode()
         if items and held + len(data) > BROADCAST_BYTES:
             yield WindowSet(items, window_words), False
@@ -124,8 +124,8 @@ def benchmark_hits(
     row of ``docs``: ``doc_id``, ``n_words``, ``spans`` (word positions
     ``[start, end)`` that lie inside any occurrence of a window, merged) and
     ``items`` (the distinct items found, sorted as strings). Null and empty
-    texts have no words. Items without an id or a text are ignored, repeated
-    ones count once.
+    texts have no words. Items without a text are ignored, repeated ones count
+    once. Passages of items without an id are in ``spans`` only.
     """
     found = keyed(docs, id_col, text_col).select(
         "doc_id", F.lit(0).cast("long").alias("n_words"), F.expr("cast(array() as array<struct<start:long, end:long>>)")

@@ -64,6 +64,14 @@ def test_removal_of_documents_and_of_spans(spark):
     assert {(r.doc_id, r.text) for r in clean} <= {(r.doc_id, r.text) for r in cut}
 
 
+def test_items_without_an_id_count_as_benchmark_text(spark):
+    docs = spark.createDataFrame([(1, "so the cat sat"), (2, "a dog ran")], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, "the cat sat")], "item_id long, text string")
+    hits = {r.doc_id: ([tuple(s) for s in r.spans], r["items"]) for r in deco.benchmark_hits(docs, bench).collect()}
+    assert hits == {1: ([(1, 4)], []), 2: ([], [])}
+    assert [r.doc_id for r in deco.remove_contaminated(docs, bench).collect()] == [2]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id int, text string")
     none = spark.createDataFrame([], "item_id int, text string")
