@@ -16,14 +16,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank import session
 from reelrank.llm import logistic
 from reelrank.llm.texts import keyed, map_batches, utf8
 
 UNKNOWN = "und"
 #: Documents each language is learned from, about, and the n-gram buckets.
 SAMPLE_DOCS, BUCKETS = 500, 1 << 13
-#: Languages that can be learned, the most frequent ones first.
-MAX_LANGUAGES = 1000
+#: Documents all languages together are learned from, about; with very many languages, each gets fewer.
+ALL_SAMPLE_DOCS = 500_000
 #: Bits of a codeword per doubling of the number of languages, beyond four.
 BITS = 12
 #: A text is ambiguous if the runner-up is at least so likely, compared with the winner.
@@ -95,16 +96,19 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """A model of the languages in ``labelled``; rows without a language or text teach nothing.
 
     Fitted on ``SAMPLE_DOCS`` documents of a language or so, chosen by their
-    id's hash. Each counts twice: as a whole, and by a few words of it, so that
+    id's hash, or fewer where there are very many languages, but at least one. Each counts twice: as a whole, and by a few words of it, so that
     short texts are learned too.
     """
     docs = keyed(labelled.withColumn("_lang", F.col(lang_col)), id_col, text_col, "_lang").where(
         "_lang is not null and text is not null"
     )
-    sizes = docs.groupBy(F.col("_lang").alias("of")).count().orderBy(F.desc("count"), "of").limit(MAX_LANGUAGES)
-    share = (F.col("count") <= SAMPLE_DOCS) | (
-        F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1 << 40)) < F.lit(float(SAMPLE_DOCS << 40)) / F.col("count")
+    chance = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1 << 40))
+    sizes = session.scratch_table(
+        docs.groupBy(F.col("_lang").alias("of")).agg(F.count("*").alias("count"), F.min(chance).alias("lowest")), "language"
     )
+    each = max(1, min(SAMPLE_DOCS, ALL_SAMPLE_DOCS // max(1, sizes.count())))
+    share = (F.col("count") <= each) | (chance == F.col("lowest")) | (chance < F.lit(float(each << 40)) / F.col("count"))
+    # A row for each language, fewer than the model itself has: sending them saves shuffling the texts.
     sample = docs.join(F.broadcast(sizes), F.col("_lang") == F.col("of")).where(share).select("doc_id", "text", "_lang")
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:

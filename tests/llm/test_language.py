@@ -45,6 +45,12 @@ def test_rows_without_letters_and_tables_without_languages(spark):
     assert language.identify(frame.limit(0), nothing).count() == 0
 
 
+def test_no_language_is_left_out(spark, monkeypatch):
+    rows = [(i, f"word {i}", f"l{i % 1005}", 0) for i in range(1300)]
+    monkeypatch.setattr(language, "ALL_SAMPLE_DOCS", 1005)
+    assert len(language.learn(spark.createDataFrame(rows, SCHEMA)).languages) == 1005
+
+
 def test_codewords_differ_in_several_bits():
     for n in (3, 4, 5, 12, 40):
         words = language.codewords(n)
