@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank import session
-from reelrank.llm import decontamination, language, licenses, mixing, neural_lm, order_minhash, quality, simhash, token_files
+from reelrank.llm import (
+    bpe, decontamination, language, licenses, mixing, neural_lm, order_minhash, quality, ranked_search, simhash, token_files, vector_codes,
+)
 from reelrank.llm.texts import bucket, read
 
 
@@ -92,6 +94,21 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.license_notices(read(spark, data_dir, "documents"))
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``item_id, rank, doc_id, score``: the fifty documents that match each benchmark item best."""
+    return ranked_search.best_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as eight code bytes, with how much that loses."""
+    return vector_codes.compressed(read(spark, data_dir, "embeddings"))
+
+
+def tokenizer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id, n_tokens, ids_sha256, decoded_sha256``: every document encoded and decoded again."""
+    return bpe.round_trip(read(spark, data_dir, "documents"), default_tokenizer())
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     return quality.accepted_documents(docs, _scored(docs, read(spark, data_dir, "labels")))
