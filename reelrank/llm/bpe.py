@@ -19,6 +19,7 @@ import functools
 import hashlib
 import json
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -31,7 +32,7 @@ from reelrank.llm.texts import chunks, keyed, map_batches, utf8
 #: Characters of a piece that is encoded as it is, and tokens on each side of a join that are encoded again at first.
 PIECE, WINDOW = 64, 2
 #: Distinct words whose ids a task remembers.
-_CACHED_WORDS = 300_000
+_CACHED_WORDS = 500_000
 
 
 class TreeEncoder:
@@ -54,13 +55,14 @@ class TreeEncoder:
         bare = {**parts, "normalizer": None, "pre_tokenizer": None, "post_processor": None, "added_tokens": [], "truncation": None, "padding": None}
         self.last = Tokenizer.from_str(json.dumps(bare))  # for pieces that end a stretch
         self.inner = Tokenizer.from_str(json.dumps({**bare, "model": {**model, "end_of_word_suffix": None}}))
+        self.decimals = list(map(str, range(max(self.full.get_vocab().values()) + 1)))
         self.suffix = len(model.get("end_of_word_suffix") or "")
         # Tokens written in the text itself, which the tokenizer takes out first.
         own = sorted((t["content"] for t in parts["added_tokens"]), key=len, reverse=True)
         self.own = regex.compile("(" + "|".join(map(regex.escape, own)) + ")") if own else None
         self.spaced = self._texts([b"one  two"]) == [self._texts([b"one"])[0] + self._texts([b"two"])[0]]
 
-    def encode(self, texts: list[bytes]) -> Iterator[list[int]]:
+    def encode(self, texts: list[bytes]) -> Iterator[array]:
         """The ids of each UTF-8 text."""
         for some in chunks(texts):
             if not self.spaced:
@@ -70,23 +72,23 @@ class TreeEncoder:
             if len(self.known) > _CACHED_WORDS:
                 self.known = {}
             new = list(set().union(*words).difference(self.known))
-            self.known.update(zip(new, self._texts(new)))
-            for own in words:
-                ids: list[int] = []
-                for part in map(self.known.__getitem__, own):
-                    ids += part
-                yield ids
+            self.known.update(zip(new, map(array.tobytes, self._texts(new))))
+            yield from (array("I", b"".join(map(self.known.__getitem__, own))) for own in words)
+
+    def numbers(self, ids: array) -> str:
+        """The ids as decimal numbers, joined by spaces."""
+        return " ".join(map(self.decimals.__getitem__, ids))
 
     def decode(self, ids: list[list[int]]) -> list[str]:
         """The text of each list of ids, special tokens included."""
         return self.full.decode_batch(ids, skip_special_tokens=False)
 
-    def _texts(self, texts: list[bytes]) -> list[list[int]]:
+    def _texts(self, texts: list[bytes]) -> list[array]:
         """Short texts are pieces of their own; long ones are split as the tokenizer splits them, and their stretches encoded."""
         short = [i for i, text in enumerate(texts) if len(text) <= self.piece]
-        found: list[list[int]] = [[] for _ in texts]
+        found = [array("I") for _ in texts]
         for i, encoded in zip(short, self.full.encode_batch_fast([texts[i].decode() for i in short], add_special_tokens=False)):
-            found[i] = encoded.ids
+            found[i].extend(encoded.ids)
         stretches, owners = [], []
         for i in sorted(set(range(len(texts))).difference(short)):
             for stretch in self._stretches(texts[i].decode()):
@@ -96,7 +98,7 @@ class TreeEncoder:
         for n, ids in zip(written, self._joined([stretches[n] for n in written])):
             stretches[n] = ids
         for i, ids in zip(owners, stretches):
-            found[i] = found[i] + ids
+            found[i].extend(ids)
         return found
 
     def _stretches(self, text: str) -> Iterator[str | list[int]]:
@@ -172,7 +174,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
 
     ``tokenizer`` is the path of a definition for the ``tokenizers`` library.
     """
-    return _mapped(keyed(docs, id_col, text_col), tokenizer, "tokens array<int>", lambda encoder, texts: ((i,) for i in encoder.encode(texts)))
+    return _mapped(keyed(docs, id_col, text_col), tokenizer, "tokens array<int>", lambda encoder, texts: ((i.tolist(),) for i in encoder.encode(texts)))
 
 
 def decode(tokens: DataFrame, tokenizer: str, id_col: str = "doc_id", tokens_col: str = "tokens") -> DataFrame:
@@ -197,7 +199,7 @@ def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col
     def rows(encoder: TreeEncoder, texts: list[bytes]) -> Iterator[tuple]:
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for ids in encoder.encode(texts):
-            yield len(ids), digest(" ".join(map(str, ids))), digest(encoder.decode([ids])[0])
+            yield len(ids), digest(encoder.numbers(ids)), digest(encoder.decode([ids.tolist()])[0])
 
     return _mapped(keyed(docs, id_col, text_col), tokenizer, "n_tokens long, ids_sha256 string, decoded_sha256 string", rows)
 

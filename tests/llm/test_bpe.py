@@ -33,7 +33,7 @@ def test_ids_and_texts_equal_the_library(name, piece):
     full, encoder = Tokenizer.from_buffer(definition(name)), bpe.TreeEncoder(definition(name), piece)
     texts = odd_texts(piece)
     want = [full.encode(t, add_special_tokens=False).ids for t in texts]
-    assert list(encoder.encode([t.encode() for t in texts])) == want
+    assert [ids.tolist() for ids in encoder.encode([t.encode() for t in texts])] == want
     assert encoder.decode(want) == [full.decode(ids, skip_special_tokens=False) for ids in want]
 
 
