@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 # the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Factors are final when a full pass moves none of them by more than this.
-TOLERANCE = 1e-13
+#: A slope counts as zero up to this share of the largest number it is made of.
+TOLERANCE = 1e-12
+#: Exchanges of several factors at a time that may bring nothing before going on with single ones.
+PATIENCE = 3
 
 
 def user_factors(ratings: DataFrame, item_factors: DataFrame, reg_param: float = 0.1) -> DataFrame:
@@ -55,17 +57,42 @@ def user_factors(ratings: DataFrame, item_factors: DataFrame, reg_param: float =
 
 
 def _non_negative(rows: pd.DataFrame, rank: int, reg_param: float) -> np.ndarray:
-    """The minimum for every row, by improving one factor of all rows at a time."""
+    """The minimum for every row."""
     count, target = rows["ratings"].to_numpy(float), np.stack(rows["target"].to_numpy())
     gram = np.zeros((len(rows), rank, rank))
     low = np.tril_indices(rank)
     gram[:, low[0], low[1]] = gram[:, low[1], low[0]] = np.stack(rows["products"].to_numpy())
     gram[:, range(rank), range(rank)] += reg_param * count[:, None]
-    found, moved = np.zeros((len(rows), rank)), np.inf
-    while moved > TOLERANCE:
-        before = found.copy()
-        for i in range(rank):
-            slope = target[:, i] - np.einsum("nj,nj->n", gram[:, i], found)
-            found[:, i] = np.maximum(0.0, found[:, i] + slope / gram[:, i, i])
-        moved = np.abs(found - before).max()
+    return non_negative_minimum(gram, target)
+
+
+def non_negative_minimum(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """For each row the ``x`` of 0 or more that minimises ``x.gram.x / 2 - target.x``, ``gram`` being positive definite.
+
+    Some factors are free, the others held at 0. The free ones are solved for;
+    those that come out negative are then held, and held ones that would lower
+    the error are freed. While that helps all change places at once, else only
+    the last one: single exchanges never come back to the same choice, so the
+    search ends.
+    """
+    rows, rank = target.shape
+    free, found = np.zeros((rows, rank), bool), np.zeros((rows, rank))
+    fewest, patience = np.full(rows, rank + 1), np.full(rows, PATIENCE)
+    scale = TOLERANCE * np.abs(target).max(axis=1, initial=1e-300)
+    open_ = np.arange(rows)
+    while len(open_):
+        own, held = free[open_], ~free[open_]
+        system = np.where(own[:, :, None] & own[:, None, :], gram[open_], np.eye(rank))
+        solved = np.linalg.solve(system, np.where(own, target[open_], 0.0)[:, :, None])[:, :, 0]
+        slope = target[open_] - np.einsum("nij,nj->ni", gram[open_], solved)
+        wrong = own & (solved < 0) | held & (slope > scale[open_, None])
+        found[open_] = np.where(own, solved, 0.0)
+        count = wrong.sum(axis=1)
+        better = count < fewest[open_]
+        fewest[open_] = np.where(better, count, fewest[open_])
+        patience[open_] = np.where(better, PATIENCE, patience[open_] - 1)
+        last = rank - 1 - wrong[:, ::-1].argmax(axis=1)
+        single = wrong & (np.arange(rank) == last[:, None])
+        free[open_] ^= np.where((patience[open_] >= 0)[:, None], wrong, single)
+        open_ = open_[count > 0]
     return found
