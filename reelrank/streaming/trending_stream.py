@@ -59,7 +59,7 @@ def start_snapshots(
         touched = landed.parquet(*folders).drop("batch")
         dim = genre_dim.where(F.col("run_date").isin(days))
         snap = tr.snapshot(tr.feed_records(tr.usable_pages(touched)), dim)
-        staged = f"{work}/staged/batch={batch_id}"
+        staged = f"{work}/staged"  # replaced by every batch
         snap.write.mode("overwrite").parquet(staged)
         rebuilt = spark.read.parquet(staged)
         snapshot_io.publish_days(rebuilt, published)

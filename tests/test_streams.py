@@ -1,5 +1,6 @@
 """Streaming jobs equal their batch counterparts, across batches and restarts."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -32,5 +33,24 @@ def test_upsert_survives_restart(spark, sf001, scratch):
     got = ratings_upsert.read_current(spark, out)
     want = ra.current_ratings(spark.read.parquet(os.path.join(sf001, "ratings.parquet")))
     assert spark_rows(got)[1] == spark_rows(want.select(*got.columns))[1]
-    assert len(os.listdir(os.path.join(out, "kind=change"))) >= 4
-    assert {"batch=1", "batch=3"} <= set(os.listdir(os.path.join(out, "kind=base")))
+    assert len([f for f in os.listdir(os.path.join(out, "kind=change")) if f.startswith("slot=")]) >= 4
+    bases = [f for slot in (0, 1) for f in os.listdir(os.path.join(out, f"kind=base/slot={slot}")) if f.startswith("batch=")]
+    assert {"batch=1", "batch=3"} <= set(bases)
+
+
+def test_a_long_stream_keeps_two_bases_and_loses_nothing(spark, scratch, monkeypatch):
+    """Made-up ratings, one file and so one batch for each day; the fold interval changes on the way."""
+    monkeypatch.setattr(ratings_upsert, "CHANGE_SLOTS", 8)
+    source, out, rows = f"{scratch}/source", f"{scratch}/current", []
+    for run, fold_every in enumerate((3, 4, 2)):
+        for day in range(7 * run, 7 * run + 7):
+            new = [(u, day % 5, 1.0 + day % 4, dt.datetime(2024, 1, 1 + (day * 11) % 28)) for u in range(day % 3, 6)]
+            rows += new
+            spark.createDataFrame(new, ratings_upsert.RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        events = ratings_upsert.rating_events(spark, source, max_files_per_trigger=1)
+        ratings_upsert.start_upsert(events, out, f"{scratch}/checkpoint", fold_every=fold_every).awaitTermination()
+        want = ra.current_ratings(spark.createDataFrame(rows, ratings_upsert.RATINGS_SCHEMA))
+        got = ratings_upsert.read_current(spark, out)
+        assert spark_rows(got)[1] == spark_rows(want.select(*got.columns))[1]
+    stored = spark.read.parquet(out).select("kind", "batch").distinct().collect()
+    assert sum(r.kind == "base" for r in stored) == 2 and sum(r.kind == "change" for r in stored) == 8
