@@ -74,20 +74,21 @@ def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trending_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish every run date's snapshot by day under ``root``; return the published rows.
+    """Publish every run date's snapshot by day under ``root``; return the rows published for these dates.
 
     A rerun on the same ``root`` replaces the days that the landed pages
-    cover, also those that became empty, and leaves other days as they are.
+    cover, also those that became empty. Other days are neither changed nor
+    read, so a run takes as long with years of published days as with none.
     Without ``root`` the days go to a fresh folder. The per-day saved counts
     are written beside the snapshot folders.
     """
     root = root or session.run_folder(spark, "trending_snapshot")
     snap = session.scratch_table(build_snapshot(spark, data_dir), "trending_snapshot_staged")
     pages = tables.feed_pages(spark, data_dir)
-    snapshot_io.replace_days(snap, pages, f"{root}/days")
+    days = snapshot_io.replace_days(snap, pages, f"{root}/days")
     counts = tr.saved_count(pages, snap)
     counts.write.mode("overwrite").parquet(f"{root}/saved_count")
-    return snapshot_io.read_days(spark, f"{root}/days")
+    return snapshot_io.read_days(spark, f"{root}/days", days=days)
 
 
 def saved_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,5 +168,4 @@ def trending_backfill(spark: SparkSession, data_dir: str, root: str | None = Non
     feeds = th.dated_feeds(tables.release_changes(spark, data_dir), responses)
     snap = session.scratch_table(tr.snapshot(feeds, tr.genre_dim_daily(responses)), "trending_backfill_staged")
     root = root or session.run_folder(spark, "trending_backfill")
-    snapshot_io.replace_days(snap, responses, root)
-    return snapshot_io.read_days(spark, root)
+    return snapshot_io.read_days(spark, root, days=snapshot_io.replace_days(snap, responses, root))

@@ -52,7 +52,25 @@ def test_snapshot_rerun_replaces_and_empties_days(spark, scratch):
     root = f"{scratch}/published"
     assert saved(snapshot.trending_snapshot(spark, scratch, root)) == {(DAYS[0], 5), (DAYS[0], 6), (DAYS[1], 7)}
     write(spark, scratch, "feed_pages", [page(1, DAYS[0], [], 503)], PAGES)
-    assert saved(snapshot.trending_snapshot(spark, scratch, root)) == {(DAYS[1], 7)}
+    assert saved(snapshot.trending_snapshot(spark, scratch, root)) == set()
+    assert saved(snapshot_io.read_days(spark, f"{root}/days")) == {(DAYS[1], 7)}
+
+
+def test_publishing_a_day_reads_no_other(spark, scratch):
+    write(spark, scratch, "genre_responses", [], NO_GENRES)
+    write(spark, scratch, "feed_pages", [page(1, DAYS[0], [5]), page(2, DAYS[1], [], 503)], PAGES)
+    root = f"{scratch}/published"
+    for name in ("year=2023/month=01/day=01", "year=2024/month=01/day=02", "year=2024/month=01/day=03", "year=2024/month=02/day=01"):
+        os.makedirs(f"{root}/days/{name}")
+        with open(f"{root}/days/{name}/part-0.json", "w") as file:
+            file.write('{"id": 1}')
+    got = snapshot.trending_snapshot(spark, scratch, root)
+    assert saved(got) == {(DAYS[0], 5)}
+    assert {f.split("/days/")[1].rsplit("/", 1)[0] for f in got.inputFiles()} == {f"year=2024/month=01/day=0{d.day}" for d in DAYS}
+    later = dt.date(2024, 1, 3)
+    assert saved(snapshot_io.read_days(spark, f"{root}/days")) == {(DAYS[0], 5), (later, 1), (dt.date(2023, 1, 1), 1), (dt.date(2024, 2, 1), 1)}
+    assert len(snapshot_io.read_days(spark, f"{root}/days", DAYS[0], later).inputFiles()) == 2
+    assert snapshot_io.read_days(spark, f"{root}/none", DAYS[0], later).count() == 0
 
 
 def test_snapshot_stream_takes_late_fetches_and_resumes(spark, scratch):
