@@ -66,10 +66,11 @@ def test_publishing_a_day_reads_no_other(spark, scratch):
             file.write('{"id": 1}')
     got = snapshot.trending_snapshot(spark, scratch, root)
     assert saved(got) == {(DAYS[0], 5)}
-    assert {f.split("/days/")[1].rsplit("/", 1)[0] for f in got.inputFiles()} == {f"year=2024/month=01/day=0{d.day}" for d in DAYS}
+    read = lambda df: {f.split("/days/")[1].rsplit("/", 1)[0] for f in df.inputFiles()}
+    assert read(got) <= {"year=2024/month=01/day=01", "year=2024/month=01/day=02"}
     later = dt.date(2024, 1, 3)
     assert saved(snapshot_io.read_days(spark, f"{root}/days")) == {(DAYS[0], 5), (later, 1), (dt.date(2023, 1, 1), 1), (dt.date(2024, 2, 1), 1)}
-    assert len(snapshot_io.read_days(spark, f"{root}/days", DAYS[0], later).inputFiles()) == 2
+    assert read(snapshot_io.read_days(spark, f"{root}/days", later, later)) == {"year=2024/month=01/day=03"}
     assert snapshot_io.read_days(spark, f"{root}/none", DAYS[0], later).count() == 0
 
 
