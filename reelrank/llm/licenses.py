@@ -8,7 +8,9 @@ how surely the passage is that notice, edits and line breaks aside.
 
 The templates are whole licenses, the headers that these tell authors to put
 into their files, and the short lines that often stand for them. Licenses that
-begin alike are told apart by the whole passage.
+begin alike are told apart by the whole passage. Of lines and headers, a word or
+two tell which license is meant, so its name and version must be there, and no
+word of another name beside them.
 """
 
 from __future__ import annotations
@@ -88,6 +90,11 @@ def _full_texts() -> Iterator[tuple[str, str]]:
 NOTICES = [*_LINES, *_gnu_headers(), *_full_texts()]
 #: Share of a template's words that a passage must have in order, and share of the passage that they must make up.
 COVERAGE = 0.8
+#: Templates of up to so many words are lines and headers; the shortest whole license is longer.
+LINE_WORDS = 90
+#: Words that name a license or its clauses, and common words that are part of such names.
+_NAMES = frozenset(b"apache mit gnu lesser library affero mozilla bsd isc zlib boost artistic eclipse cc nc nd sa cc0 unlicense sil ncsa".split())
+_COMMON_NAMES = frozenset(b"general public".split())
 
 _NORMAL = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
 
@@ -145,6 +152,21 @@ def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return rise[::-1]
 
 
+def names_it(template: list[bytes], words: list[bytes], pairs: list[tuple[int, int]]) -> bool:
+    """Whether a passage aligned with a line or header names the same license.
+
+    Every word of the template's name and version must be aligned somewhere, and
+    next to them must be no other word of a name and no further digit of a version.
+    """
+    tells = lambda word: word in _NAMES or len(word) == 1 and word in b"123456789"
+    aligned = {place for _, place in pairs}
+    own = [place for i, place in pairs if tells(template[i])]
+    if {w for w in template if tells(w) or w in _COMMON_NAMES} - {words[place] for place in aligned}:
+        return False
+    beside = {place + step for place in own for step in (-1, 1)} - aligned
+    return not any(tells(words[place]) for place in beside if 0 <= place < len(words))
+
+
 class WordCounts:
     """How often each word occurs in each template, to pass over the templates that a text cannot cover."""
 
@@ -205,13 +227,13 @@ def _occurrences(words: list[bytes], template: list[bytes], coverage: float) ->
             window = words[start : start + longest + step]
             if (own & Counter(window)).total() < coverage * size:
                 break
-            pairs = _trimmed(align(template, window), size)
+            pairs = [(i, start + place) for i, place in _trimmed(align(template, window), size)]
             if len(pairs) < coverage * size:
                 break
-            first, end = pairs[0][1] + start, pairs[-1][1] + start + 1
+            first, end = pairs[0][1], pairs[-1][1] + 1
             start = first
         else:
-            if len(pairs) >= coverage * (end - first):
+            if len(pairs) >= coverage * (end - first) and (size > LINE_WORDS or names_it(template, words, pairs)):
                 yield first, end, len(pairs) / size, 3 * len(pairs) - size - (end - first)
                 done = end
 

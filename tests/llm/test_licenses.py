@@ -49,6 +49,33 @@ def test_edited_and_partial_notices():
     assert found("Licensed under the Apache way of life") == []
 
 
+def test_other_names_versions_and_clauses():
+    for text, licenses_meant in [
+        ("Licensed under the BSD License", []), ("Released under the Apache License", []), ("Licensed under CC BY 3.0", []),
+        ("Licensed under the Apache License, Version 1.1", []), ("Licensed under CC BY-ND 4.0", []), ("Licensed under CC BY-NC-ND 4.0", []),
+        ("This work is licensed under the GNU General Public License, version 1", []),
+        ("This work is licensed under the GNU Free Documentation License, version 3", []),
+        ("Released under the MIT License or the BSD License", ["MIT"]), ("Licensed under CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+    ]:
+        assert found(text) == licenses_meant, text
+
+
+def test_no_line_stands_for_a_license_named_in_its_place():
+    """Every license's name and version put into every line that names one."""
+    named = {
+        "Apache-2.0": "Apache License, Version 2.0", "MIT": "MIT License", "GPL-3.0": "GNU General Public License, version 3",
+        "GPL-2.0": "GNU General Public License, version 2", "LGPL-3.0": "GNU Lesser General Public License, version 3",
+        "LGPL-2.1": "GNU Lesser General Public License, version 2.1", "AGPL-3.0": "GNU Affero General Public License, version 3",
+        "CC-BY-4.0": "CC BY 4.0", "CC-BY-SA-4.0": "CC BY-SA 4.0", "CC-BY-NC-4.0": "CC BY-NC 4.0", "CC-BY-NC-SA-4.0": "CC BY-NC-SA 4.0",
+        "none": "BSD License", "none 2": "CC BY-ND 4.0", "none 3": "ISC License", "none 4": "Apache License, Version 1.0",
+        "none 5": "GNU Library General Public License, version 2", "none 6": "GNU Affero General Public License, version 1",
+        "none 7": "CC BY-SA 2.5", "none 8": "Mozilla Public License, version 1.1", "none 9": "Eclipse Public License, version 2.0",
+    }
+    for name, words in named.items():
+        for opening in ("Licensed under", "Licensed under the", "Released under the", "This work is licensed under the"):
+            assert set(found(f"Words before. {opening} {words}. Words after.")) <= {name}, (opening, words)
+
+
 GNU = """
  * {0} is free software; you can redistribute it and/or modify it under the
  * terms of the {1} as published by
