@@ -2,9 +2,10 @@
 
 The model predicts each word from the one before. Frequent words are outputs
 of their own, the others share an output with the words of the same ending; in
-such a class, a word's chance follows from how often it was seen, and part of
-the class is kept for words never seen. So every word and every ending has a
-probability, and they add up to one.
+such a class, a word's chance follows from how often it was seen. Part of the
+class is kept for words never seen, and shared by as many as there probably
+are, judging by the words seen once and twice. So all words have a probability,
+and they add up to one.
 
 Word counts and the counts of neighbouring outputs come from all training
 documents, as Spark aggregates. The weights are fitted to those counts in numpy
@@ -34,7 +35,7 @@ WORDS, ENDINGS, ENDING_BYTES = 1023, 511, 3
 WIDTH = 32
 #: Noise words for each true one, and steps of the fit.
 NOISE, STEPS = 20, 150
-#: What is taken from the count of a word seen in a class, for those not seen.
+#: The most that is taken from the count of a word seen in a class, for those not seen.
 DISCOUNT = 0.75
 #: The counts of about so many of the most frequent words go to every task; others are joined.
 BROADCAST_WORDS = 1 << 18
@@ -92,6 +93,8 @@ class Vocabulary:
     endings: dict[int, int]
     class_tokens: np.ndarray
     class_words: np.ndarray
+    class_discount: np.ndarray
+    class_unseen: np.ndarray
     texts: int
     tokens: int
     words: int
@@ -115,19 +118,21 @@ def learn_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     top = np.lexsort([hashes, -c])[:WORDS]
     own = counts.sparkSession.createDataFrame([(int(hashes[i]),) for i in top], "own long")
     rest = counts.join(F.broadcast(own), F.col("word") == F.col("own"), "left_anti")
-    classes = rest.groupBy("ending").agg(F.sum("c").alias("n"), F.count("*").alias("v"))
-    total = classes.agg(F.sum("n"), F.sum("v")).first()
+    times = lambda c: F.count(F.when(F.col("c") == c, 1))
+    classes = rest.groupBy("ending").agg(F.sum("c").alias("n"), F.count("*").alias("v"), times(1).alias("once"), times(2).alias("twice"))
+    total = [x or 0 for x in classes.agg(F.sum("n"), F.sum("v"), F.sum("once"), F.sum("twice")).first()]
     largest = classes.orderBy(F.desc("n"), "ending").limit(ENDINGS).collect()
     first = 2 + len(top)
     size = first + len(largest)
-    class_tokens, class_words = np.zeros(size), np.zeros(size)
-    for i, row in enumerate(largest):
-        class_tokens[first + i], class_words[first + i] = row.n, row.v
-    class_tokens[_OTHER] = (total[0] or 0) - class_tokens.sum()
-    class_words[_OTHER] = (total[1] or 0) - class_words.sum()
+    sums = np.zeros((4, size))
+    sums[:, first:] = np.array([(r.n, r.v, r.once, r.twice) for r in largest]).reshape(-1, 4).T
+    sums[:, _OTHER] = total - sums.sum(axis=1)
+    class_tokens, class_words, once, twice = sums
     return Vocabulary(
         hashes, c, {int(hashes[i]): 2 + n for n, i in enumerate(top)}, {r.ending: first + i for i, r in enumerate(largest)},
-        class_tokens, class_words, texts, texts + int(c[top].sum()) + (total[0] or 0), (texts > 0) + len(top) + (total[1] or 0),
+        class_tokens, class_words, np.minimum(DISCOUNT, once / np.maximum(1, class_words)),
+        np.maximum(1.0, once * (once - 1) / (2 * (twice + 1))),
+        texts, texts + int(c[top].sum()) + total[0], (texts > 0) + len(top) + total[1],
     )
 
 
@@ -293,19 +298,20 @@ def score(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_co
 def _inside(v: Vocabulary, outputs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Log10 chance of words with these counts within their output; a word that is its own output has no other in it."""
     shared = (outputs == _OTHER) | (outputs >= 2 + len(v.outputs))
-    mass = np.maximum(counts - DISCOUNT, 1e-9) / (v.class_tokens[outputs] + 1)
+    mass = np.maximum(counts - v.class_discount[outputs], 1e-9) / (v.class_tokens[outputs] + 1)
     return np.where(shared, np.log10(mass), 0.0)
 
 
 def _with_rare_words(spark: SparkSession, parts: DataFrame, model: LanguageModel, width: int) -> DataFrame:
     v = model.vocabulary
     classes = spark.createDataFrame(
-        [(i, float(n), float(w)) for i, (n, w) in enumerate(zip(v.class_tokens, v.class_words))], "output int, n double, v double"
+        [(i, *map(float, sums)) for i, sums in enumerate(zip(v.class_tokens, v.class_words, v.class_discount, v.class_unseen))],
+        "output int, n double, v double, discount double, unseen double",
     )
     rare = parts.select("row", F.explode("rare").alias("r")).select("row", "r.*")
     counted = rare.join(model.counts.select("word", "c"), "word", "left").join(F.broadcast(classes), "output")
     c, times = F.coalesce("c", F.lit(0)), F.col("times")
-    mass = F.when(c > 0, c - DISCOUNT).otherwise(F.col("v") * DISCOUNT + 1) / (F.col("n") + 1)
+    mass = F.when(c > 0, c - F.col("discount")).otherwise((F.col("v") * F.col("discount") + 1) / F.col("unseen")) / (F.col("n") + 1)
     added = counted.groupBy("row").agg(
         F.sum(F.when(c > 0, times).otherwise(0)).alias("more_known"), F.sum(times * F.log10((c + 1) / F.lit(float(width)))).alias("more_base"),
         F.sum(times * F.log10(mass)).alias("more_score"),

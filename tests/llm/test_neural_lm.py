@@ -47,7 +47,7 @@ def test_probabilities_add_up_to_one(spark, small):
     model = lm.learn(spark.createDataFrame(made_up_texts(random.Random(2), 200), SCHEMA))
     assert np.allclose((10.0 ** model.after).sum(axis=1), 1, atol=1e-4)
     words = {r.word: r for r in model.counts.collect()}
-    # After the start, every seen word and, for each output with several words, an unseen one.
+    # After the start, every seen word and, for each output with several words, all unseen ones there should be.
     texts = [t for _, t, _ in made_up_texts(random.Random(2), 200)]
     distinct = sorted({w for t in texts for w in t.lower().split()})
     assert len(distinct) == len(words)
@@ -60,13 +60,30 @@ def test_probabilities_add_up_to_one(spark, small):
     index = lm.WordIndex(model.vocabulary)
     (places,) = index.places([[w.encode() for w in probes]])
     to_end = model.after[index.outputs[places], lm._END]
-    chance = sum(10 ** (r.score - to_end[r.doc_id]) for r in lm.score(frame, model).collect())
     v = model.vocabulary
+    alike = lambda i: v.class_unseen[lm._OTHER] if i == len(distinct) else 1
+    chance = sum(alike(r.doc_id) * 10 ** (r.score - to_end[r.doc_id]) for r in lm.score(frame, model).collect())
     for output in v.endings.values():
-        chance += 10 ** model.after[lm._END, output] * (v.class_words[output] * lm.DISCOUNT + 1) / (v.class_tokens[output] + 1)
+        chance += 10 ** model.after[lm._END, output] * (v.class_words[output] * v.class_discount[output] + 1) / (v.class_tokens[output] + 1)
     assert chance + 10 ** model.after[lm._END, lm._END] == pytest.approx(1, abs=1e-3)
 
 
+def test_random_letters_are_less_likely_than_held_out_texts(spark, monkeypatch):
+    """Invented words, most of them rare, against random letters with the same endings."""
+    monkeypatch.setattr(lm, "WORDS", 50)
+    monkeypatch.setattr(lm, "ENDINGS", 20)
+    rng = random.Random(8)
+    stems = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 5))) for _ in range(1500)]
+    text = lambda word: " ".join(word() + rng.choice(["ing", "ent", "tion"]) for _ in range(60))
+    known = lambda: stems[int(len(stems) * rng.random() ** 5)]
+    rows = [(i, text(known), "") for i in range(300)]
+    rows += [(1000 + i, text(lambda: "".join(rng.choices("qxzjkvw", k=rng.randint(2, 5)))), "") for i in range(50)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    model = lm.learn(frame.where("doc_id < 250"))
+    per_token = {r.doc_id: r.score / r.n_tokens for r in lm.score(frame.where("doc_id >= 250"), model).collect()}
+    assert max(s for i, s in per_token.items() if i >= 1000) < min(s for i, s in per_token.items() if i < 1000) - 0.3
+
+
 def test_fit_recovers_neighbours():
     rng = np.random.default_rng(3)
     true = rng.dirichlet(np.full(12, 0.3), 12)
