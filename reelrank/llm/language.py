@@ -23,8 +23,9 @@ from reelrank.llm.texts import keyed, map_batches, utf8
 UNKNOWN = "und"
 #: Documents each language is learned from, about, and the n-gram buckets.
 SAMPLE_DOCS, BUCKETS = 500, 1 << 13
-#: Documents all languages together are learned from, about; with very many languages, each gets fewer.
-ALL_SAMPLE_DOCS = 500_000
+#: Documents all languages together are learned from, about; with more than a hundred languages, each gets fewer.
+#: The calling process holds up to 33 KB for each, mostly far less.
+ALL_SAMPLE_DOCS = 50_000
 #: Bits of a codeword per doubling of the number of languages, beyond four.
 BITS = 12
 #: A text is ambiguous if the runner-up is at least so likely, compared with the winner.
@@ -93,11 +94,12 @@ class LanguageModel:
 
 
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """A model of the languages in ``labelled``; rows without a language or text teach nothing.
+    """A model of the languages in ``labelled``; rows without a language or text teach nothing, those without an id do.
 
     Fitted on ``SAMPLE_DOCS`` documents of a language or so, chosen by their
-    id's hash, or fewer where there are very many languages, but at least one. Each counts twice: as a whole, and by a few words of it, so that
-    short texts are learned too.
+    id's hash, or fewer where there are very many languages, but at least one.
+    Each counts twice: as a whole, and by a few words of it, so that short texts
+    are learned too.
     """
     docs = keyed(labelled.withColumn("_lang", F.col(lang_col)), id_col, text_col, "_lang").where(
         "_lang is not null and text is not null"
@@ -108,8 +110,7 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     )
     each = max(1, min(SAMPLE_DOCS, ALL_SAMPLE_DOCS // max(1, sizes.count())))
     share = (F.col("count") <= each) | (chance == F.col("lowest")) | (chance < F.lit(float(each << 40)) / F.col("count"))
-    # A row for each language, fewer than the model itself has: sending them saves shuffling the texts.
-    sample = docs.join(F.broadcast(sizes), F.col("_lang") == F.col("of")).where(share).select("doc_id", "text", "_lang")
+    sample = docs.join(sizes, F.col("_lang") == F.col("of")).where(share).select("doc_id", "text", "_lang")
 
     def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
         for doc, text, lang in zip(batch.column(0).to_pylist(), utf8(batch.column(1)), batch.column(2).to_pylist()):
@@ -119,18 +120,17 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
                 if _LETTER.search(part.decode()):
                     seen = ngrams(part)
                     at = np.flatnonzero(seen)
-                    yield lang, at.astype(np.int32).tobytes(), seen[at].tobytes()
+                    yield lang, at.astype(np.uint16).tobytes(), seen[at].astype(np.float16).tobytes()
 
     found = map_batches(sample, rows, "lang string, places binary, grams binary").toArrow().sort_by(
         [("lang", "ascending"), ("places", "ascending"), ("grams", "ascending")]
     )
-    names = found["lang"].to_pylist()
+    names, places, grams = (found[column].to_pylist() for column in found.column_names)
+    del found
     languages = sorted(set(names))
     codes = codewords(len(languages))
-    x = np.zeros((len(names), BUCKETS), np.float32)
-    for row, places, grams in zip(x, found["places"].to_pylist(), found["grams"].to_pylist()):
-        row[np.frombuffer(places, np.int32)] = np.frombuffer(grams, np.float32)
-    y = codes[[languages.index(n) for n in names]] if names else codes
+    number = {name: i for i, name in enumerate(languages)}
+    x, y = logistic.SparseRows(places, grams, BUCKETS), codes[[number[n] for n in names]] if names else codes
     return LanguageModel(languages, codes, *logistic.fit(x, y, penalty=1e-5, epochs=12))
 
 
