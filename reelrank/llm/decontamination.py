@@ -1,18 +1,18 @@
 """Finding and removing benchmark text in training documents.
 
 Every benchmark item is cut into windows of consecutive normalised words. The
-windows are broadcast as a hash set and the word windows of each document are
-looked up in it, comparing the words themselves, not just their hashes.
+windows are broadcast as a set of hashes and the word windows of each document
+are looked up in it, comparing the words themselves where a hash is found.
 Benchmarks too large for one broadcast are looked up in several passes.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import repeat
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,9 @@ from reelrank import session
 from reelrank.llm.texts import keyed, map_batches, utf8
 
 WINDOW_WORDS = 10
-#: Benchmark text put in one broadcast, in bytes of its words.
-BROADCAST_BYTES = 16 << 20
+#: Memory that one broadcast set of windows may take in a task, about, and what its parts take.
+BROADCAST_BYTES = 128 << 20
+BYTES_PER_WORD, BYTES_PER_NEW_WORD, BYTES_PER_ITEM = 16, 150, 100
 
 #: Letters A-Z become a-z; ASCII characters other than letters and digits separate words.
 _NORMAL = bytes(c if c >= 0x80 or chr(c).isalnum() else 0x20 for c in range(256)).lower()
@@ -35,44 +36,81 @@ def words_of(text: bytes) -> list[bytes]:
 
 
 class WindowSet:
-    """Benchmark windows by length, each with the items it occurs in."""
+    """Benchmark windows as a sorted array of hashes, beside the items' words to compare with.
 
-    def __init__(self, items: list[tuple[str | None, bytes]], window_words: int):
-        self.by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
-        for item, text in items:
-            words = words_of(text)
-            length = min(window_words, len(words))
-            windows = self.by_length.setdefault(length, defaultdict(set)) if length else {}
-            for start in range(len(words) - length + 1 if length else 0):
-                windows[tuple(words[start : start + length])].update([] if item is None else [item])
-        self.vocabulary = {w for windows in self.by_length.values() for window in windows for w in window}
+    Words are numbered, an item is a row of numbers, and a window is known by
+    its hash and where it starts in that row.
+    """
 
-    def hits(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
-        """Merged spans ``[start, end)`` of the words inside known windows, and the items they come from.
+    def __init__(self, window_words: int):
+        self.window_words = window_words
+        self.numbers: dict[bytes, int] = {}
+        self.items: list[str | None] = []
+        self.rows: list[np.ndarray] = []
+        self.words = 0
+
+    def add(self, item: str | None, text: bytes) -> None:
+        words = words_of(text)
+        if words:
+            self.items.append(item)
+            self.rows.append(np.array([self.numbers.setdefault(w, len(self.numbers)) for w in words], np.int32))
+            self.words += len(words)
+
+    def size(self) -> int:
+        """About how many bytes the finished set takes."""
+        return BYTES_PER_WORD * self.words + BYTES_PER_NEW_WORD * len(self.numbers) + BYTES_PER_ITEM * len(self.items)
+
+    def finish(self) -> "WindowSet":
+        """Put the windows in order; nothing can be added afterwards."""
+        lengths = np.array([len(row) for row in self.rows], np.int64)
+        self.starts = np.concatenate([[0], np.cumsum(lengths)])
+        self.line = np.concatenate([*self.rows, np.zeros(0, np.int32)])
+        self.rows, self.windows = [], {}
+        own = np.minimum(lengths, self.window_words)
+        # Where the windows of each place's item end, and how long they are.
+        last, size = np.repeat(self.starts[1:] - own, lengths), np.repeat(own, lengths)
+        for length in np.unique(own).tolist():
+            places = np.flatnonzero((size == length) & (np.arange(len(self.line)) <= last)).astype(np.int32)
+            hashes = window_hashes(self.line, length)[places]
+            order = np.argsort(hashes, kind="stable")
+            self.windows[length] = hashes[order], places[order]
+        return self
 
-        Only runs of words that all occur in the benchmark can hold a window.
-        """
+    def hits(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
+        """Merged spans ``[start, end)`` of the words inside known windows, and the items they come from."""
         found, items = [], set()
-        known = list(map(self.vocabulary.__contains__, words))
-        if True not in known:
-            return found, items
-        for start, end in _runs(known):
-            for length, windows in self.by_length.items():
-                for at in range(start, end - length + 1):
-                    owners = windows.get(tuple(words[at : at + length]))
-                    if owners is not None:
-                        items |= owners
-                        found.append((at, at + length))
-        return merged(found), items
-
-
-def _runs(known: list[bool]) -> Iterator[tuple[int, int]]:
-    at = 0
-    for value, run in groupby(known):
-        end = at + sum(1 for _ in run)
-        if value:
-            yield at, end
-        at = end
+        line = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
+        unknown = np.concatenate([[0], np.cumsum(line < 0)])
+        for length, (hashes, places) in self.windows.items():
+            # Only words that all occur in the benchmark can be a window.
+            at = np.flatnonzero(unknown[length:] == unknown[: max(0, len(unknown) - length)])
+            if not len(at):
+                continue
+            own = window_hashes(line, length)[at]
+            first = np.searchsorted(hashes, own)
+            same = hashes[np.minimum(first, len(hashes) - 1)] == own
+            checked: dict[bytes, bool] = {}
+            for start, low, value in zip(at[same].tolist(), first[same].tolist(), own[same]):
+                window = line[start : start + length]
+                key = window.tobytes()
+                if key not in checked:
+                    some = places[low : np.searchsorted(hashes, value, side="right")]
+                    some = some[(self.line[some[:, None] + np.arange(length)] == window).all(axis=1)]
+                    items.update(self.items[i] for i in np.unique(np.searchsorted(self.starts, some, side="right") - 1))
+                    checked[key] = len(some) > 0
+                if checked[key]:
+                    found.append((start, start + length))
+        return merged(found), items - {None}
+
+
+def window_hashes(line: np.ndarray, length: int) -> np.ndarray:
+    """A 64-bit hash of every ``length`` consecutive numbers."""
+    total = np.zeros(max(0, len(line) - length + 1), np.uint64)
+    for i in range(length):
+        total *= np.uint64(0x9E3779B97F4A7C15)
+        total += line[i : i + len(total)].astype(np.uint64)
+        total ^= total >> np.uint64(29)
+    return total
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -89,20 +127,18 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _passes(
     benchmark: DataFrame, item_col: str, text_col: str, window_words: int
 ) -> Iterator[tuple[WindowSet, bool]]:
-    """The benchmark in sets of at most ``BROADCAST_BYTES`` of text, or one longer item, and whether it is the last.
+    """The benchmark in sets of about ``BROADCAST_BYTES`` at most, or one longer item, and whether it is the last.
 
     Items are streamed, so that the calling process holds few sets at a time.
     """
     rows = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).cast("string").alias("text"))
-    items, held = [], 0
+    windows = WindowSet(window_words)
     for item, text in rows.where("text is not null").toLocalIterator():
-        data = text.encode()
-        if items and held + len(data) > BROADCAST_BYTES:
-            yield WindowSet(items, window_words), False
-            items, held = [], 0
-        items.append((item, data))
-        held += len(data)
-    yield WindowSet(items, window_words), True
+        if windows.size() > BROADCAST_BYTES:
+            yield windows.finish(), False
+            windows = WindowSet(window_words)
+        windows.add(item, text.encode())
+    yield windows.finish(), True
 
 
 _HITS = "doc_id long, n_words long, spans array<struct<start:long, end:long>>, items array<string>"

@@ -47,7 +47,7 @@ def test_report_matches_brute_force_in_one_pass_or_many(spark, monkeypatch):
     want = sorted((i, *plain_report(t, usable)) for i, t, _ in docs)
     assert sorted(map(tuple, deco.hit_report(deco.benchmark_hits(frame, bench)).collect())) == want
     assert len({w[4] for w in want}) > 5
-    monkeypatch.setattr(deco, "BROADCAST_BYTES", 300)
+    monkeypatch.setattr(deco, "BROADCAST_BYTES", 6000)
     assert sorted(map(tuple, deco.hit_report(deco.benchmark_hits(frame, bench)).collect())) == want
 
 
