@@ -154,25 +154,53 @@ def quality(
     of good documents to assume before anything is known. Null sites and paths
     are groups like any other.
     """
+    found = _judged(docs, F.struct(F.col(id_col).cast("long").alias("doc_id")), evidence, base_rate, text_col, site_col, path_col)
+    return found.select("row.doc_id", "evidence", "site_rate", "path_rate", "p_good", (F.col("p_good") >= least).alias("accepted"))
+
+
+def accepted_documents(
+    docs: DataFrame,
+    evidence: Evidence,
+    base_rate: float,
+    text_col: str = "text",
+    site_col: str = "source",
+    path_col: str = "lang",
+    least: float = LEAST,
+) -> DataFrame:
+    """The rows of ``docs`` that ``quality`` accepts, with all their columns.
+
+    Each row is judged by itself, whatever its id. Rows are written once, next
+    to their evidence, and meet the small table of rates there: where Spark can
+    broadcast that, no text is shuffled.
+    """
+    found = _judged(docs, F.struct("*"), evidence, base_rate, text_col, site_col, path_col)
+    return found.where(F.col("p_good") >= least).select("row.*")
+
+
+def _judged(
+    docs: DataFrame, row: Column, evidence: Evidence, base_rate: float, text_col: str, site_col: str, path_col: str
+) -> DataFrame:
+    """``row, evidence, site_rate, path_rate, p_good`` of every row of ``docs``, ``row`` being what to carry along."""
     shared = docs.sparkSession.sparkContext.broadcast(evidence)
-    kept = docs.withColumns({"_site": F.col(site_col).cast("string"), "_path": F.col(path_col).cast("string")})
+    inputs = docs.select(
+        row.alias("row"), F.col(site_col).cast("string").alias("site"), F.col(path_col).cast("string").alias("path"),
+        F.col(text_col).cast("string").alias("text"),
+    )
+    schema = inputs.drop("text").schema.add("evidence", "double")
 
-    def rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-        columns = (batch.column(c).to_pylist() for c in (0, 2, 3))
-        for text, (doc, site, path) in zip(utf8(batch.column(1)), zip(*columns)):
-            yield doc, site, path, shared.value.of(text)
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([shared.value.of(text) for text in utf8(batch.column(3))], pa.float64())
+            yield pa.record_batch([*batch.columns[:3], found], names=["row", "site", "path", "evidence"])
 
-    scored = map_batches(keyed(kept, id_col, text_col, "_site", "_path"), rows, "doc_id long, site string, path string, evidence double")
     base = _odds(F.lit(min(1 - 1e-6, max(1e-6, base_rate))))
-    scored = session.scratch_table(scored.withColumn("alone", _chance(F.col("evidence") + base)), "quality")
+    scored = inputs.mapInArrow(rows, schema).withColumn("alone", _chance(F.col("evidence") + base))
+    scored = session.scratch_table(scored, "quality")
     rates = session.scratch_table(group_rates(scored, "alone"), "quality")
     same = scored["site"].eqNullSafe(rates["site"]) & scored["path"].eqNullSafe(rates["path"])
     others = (rates["good"] - scored["alone"] + rates["strength"] * rates["site_rate"]) / (rates["docs"] - 1 + rates["strength"])
     p_good = _chance(F.col("evidence") + _odds(F.least(F.lit(1 - 1e-6), F.greatest(F.lit(1e-6), others))))
-    found = scored.join(rates, same).select(
-        "doc_id", "evidence", rates["site_rate"], others.alias("path_rate"), p_good.alias("p_good")
-    )
-    return found.withColumn("accepted", F.col("p_good") >= least)
+    return scored.join(rates, same).select("row", "evidence", rates["site_rate"], others.alias("path_rate"), p_good.alias("p_good"))
 
 
 def group_rates(rows: DataFrame, value: str) -> DataFrame:
@@ -214,9 +242,3 @@ def base_rate(labels: DataFrame, good: Column) -> float:
     """Share of good documents among the labelled ones; a half if there are none."""
     found = labels.agg(F.avg(good.cast("int"))).first()[0]
     return 0.5 if found is None else found
-
-
-def accepted_documents(docs: DataFrame, scored: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the documents that ``scored`` rejects; those without an id stay."""
-    rejected = scored.where("not accepted").select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, F.col(id_col) == F.col("_rejected"), "left_anti")

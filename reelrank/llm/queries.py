@@ -51,6 +51,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id, held_out, lang_pred, score, ambiguous``: the language of every document.
 
     A fifth of the documents, by the checksum of their id, is held out from learning.
+    Documents without an id get a language, but are neither learned from nor held out.
     """
     docs = read(spark, data_dir, "documents")
     model = language.learn(docs.where(bucket(F.col("doc_id"), 5) != 0))
@@ -69,17 +70,19 @@ GOOD = "quality = 1 and coalesce(toxic, 0) = 0"
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is good, from its text, its source and the source's languages."""
-    return _scored(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    docs = read(spark, data_dir, "documents")
+    return quality.quality(docs, *_quality_model(docs, read(spark, data_dir, "labels")))
 
 
-def _scored(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    return quality.quality(docs, quality.learn(docs, labels, F.expr(GOOD)), quality.base_rate(labels, F.expr(GOOD)))
+def _quality_model(docs: DataFrame, labels: DataFrame) -> tuple[quality.Evidence, float]:
+    return quality.learn(docs, labels, F.expr(GOOD)), quality.base_rate(labels, F.expr(GOOD))
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a neural language model and under plain word counts.
 
     The model learns from six sevenths of the documents, by the checksum of their id.
+    Documents without an id are scored, but neither learned from nor held out.
     """
     docs, held_out = read(spark, data_dir, "documents"), bucket(F.col("doc_id"), 7) == 2
     model = neural_lm.learn(docs.where(~held_out))
@@ -111,11 +114,11 @@ def tokenizer_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return quality.accepted_documents(docs, _scored(docs, read(spark, data_dir, "labels")))
+    return quality.accepted_documents(docs, *_quality_model(docs, read(spark, data_dir, "labels")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the lowest id of each group of near copies."""
+    """One document, the one with the lowest id, of each group of near copies."""
     return simhash.one_of_each(docs)
 
 

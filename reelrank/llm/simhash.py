@@ -22,6 +22,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,13 +79,15 @@ def _bit_counts(hashes: np.ndarray) -> np.ndarray:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, print``: every document's fingerprint as a signed 64-bit integer."""
+    """``doc_id, print`` and further columns of ``docs``: every document's fingerprint as a signed 64-bit integer."""
+    more = [c for c in docs.columns if c not in ("doc_id", "text")]
 
     def rows(batch: pa.RecordBatch) -> pa.RecordBatch:
         prints = np.array([fingerprint(t, shingle_words) for t in utf8(batch.column(1))], np.uint64)
-        return pa.record_batch([batch.column(0), pa.array(prints.view(np.int64))], names=["doc_id", "print"])
+        return pa.record_batch([batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]], names=["doc_id", "print", *more])
 
-    return map_batches(docs.select("doc_id", "text"), rows, "doc_id long, print long")
+    schema = ", ".join(["doc_id long", "print long", *(f"{c} {docs.schema[c].dataType.simpleString()}" for c in more)])
+    return map_batches(docs.select("doc_id", "text", *more), rows, schema)
 
 
 def near_duplicates(
@@ -127,13 +130,33 @@ def one_of_each(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``docs`` with only the lowest-id document of each group of near copies, all columns kept.
+    """``docs`` with only one row of each group of near copies, all columns kept.
 
-    Rows without an id stay, as do repeated rows of a document that is kept.
+    That is the one with the lowest id; of rows with the same id, or if none
+    has an id, the first one stored. Rows are told apart by their file and
+    their place in it, so tables that don't come straight from Parquet files
+    are written first.
     """
-    found = near_duplicates(docs, shingle_words, max_bits, id_col, text_col)
-    copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col(id_col) == F.col("_copy"), "left_anti")
+    docs = _stored(docs)
+    keys = {"file": F.xxhash64("_metadata.file_path"), "place": F.col("_metadata.row_index")}
+    texts = keyed(docs, id_col, text_col, *(key.alias(name) for name, key in keys.items()))
+    prints = session.scratch_table(fingerprints(texts, shingle_words), "simhash")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "file", "place")).alias("best")
+    distinct = session.scratch_table(prints.groupBy("print").agg(first).withColumn("first_id", F.col("print")), "simhash")
+    groups = components(links(distinct, max_bits)).withColumnsRenamed({"node": "first_id"})
+    best = distinct.join(groups, "first_id", "left").groupBy(F.coalesce("component", "first_id")).agg(F.min("best").alias("best"))
+    copies = prints.join(best.select("best.file", "best.place"), ["file", "place"], "left_anti").select("file", "place")
+    copies = session.scratch_table(copies, "simhash")
+    rows = docs.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items()))
+    return rows.join(copies, ["file", "place"], "left_anti").select("row.*")
+
+
+def _stored(docs: DataFrame) -> DataFrame:
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return session.scratch_table(docs, "simhash")
+    return docs
 
 
 def links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:

@@ -27,8 +27,8 @@ def scored(spark):
     docs = spark.createDataFrame(rows + more + more[:1], "doc_id long, text string, source string, lang string, evidence int")
     labels = spark.createDataFrame([(r[0], r[4]) for r in rows if r[0] % 2] + [(1, None), (None, 1)], "doc_id long, mark int")
     evidence = quality.learn(docs, labels, F.expr(GOOD))
-    found = quality.quality(docs, evidence, quality.base_rate(labels, F.expr(GOOD)))
-    return rows, docs, found, found.collect()
+    model = evidence, quality.base_rate(labels, F.expr(GOOD))
+    return rows, docs, model, quality.quality(docs, *model).collect()
 
 
 def test_held_out_documents_are_told_apart(scored):
@@ -47,10 +47,17 @@ def test_sites_shape_what_the_text_leaves_open(scored):
 
 
 def test_rejected_documents_go_and_others_keep_their_columns(scored):
-    _, docs, found, got = scored
-    kept = quality.accepted_documents(docs, found)
+    _, docs, model, got = scored
+    kept = quality.accepted_documents(docs, *model)
     assert kept.columns == docs.columns
-    assert kept.count() == sum(r.accepted or r.doc_id is None for r in got)
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(str(r.doc_id) for r in got if r.accepted)
+
+
+def test_rows_with_one_id_are_judged_apart(spark, scored):
+    _, docs, model, _ = scored
+    good, bad = "plain words in a row, as people write them.", "BUY BUY BUY NOW!! " * 30
+    rows = spark.createDataFrame([(1, good, "hot", "a", 5), (1, bad, "hot", "a", 6)], docs.schema)
+    assert [r.evidence for r in quality.accepted_documents(rows, *model).collect()] == [5]
 
 
 def test_sparse_groups_are_drawn_to_their_parent(spark):

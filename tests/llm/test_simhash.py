@@ -74,6 +74,22 @@ def test_empty_table_null_ids_and_repeated_rows(spark):
     assert got == [(0, 0), (0, 3), (3, 3), (3, 3)]
 
 
+def test_one_row_of_each_group_stays(spark, scratch):
+    """Repeated ids and missing ones leave one row each, whether the table is stored or not."""
+    rows = [
+        (None, "a b c", 1), (3, "a b c", 2), (3, "a b c", 3), (5, "A B C", 4), (None, "x", 5), (None, "x", 6), (7, "y z", 7),
+        (7, "other words here", 8), (7, "other words here", 9), (None, None, 10), (9, "", 11),
+    ]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, place int").coalesce(1)
+    frame.write.parquet(f"{scratch}/docs")
+    for docs in (frame, spark.read.parquet(f"{scratch}/docs")):
+        kept = simhash.one_of_each(docs)
+        assert kept.columns == frame.columns
+        got = sorted((str(r.doc_id), (r.text or "").lower()) for r in kept.collect())
+        assert got == [("3", "a b c"), ("7", "other words here"), ("7", "y z"), ("9", ""), ("None", "x")]
+    assert simhash.one_of_each(frame.limit(0)).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(10, 40)]
     star = [(100, i) for i in range(101, 130)]
