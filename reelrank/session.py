@@ -11,12 +11,33 @@ application are written to a folder the caller names.
 from __future__ import annotations
 
 import functools
+import os
+import shutil
 import tempfile
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
+@functools.cache
+def _zipped() -> str:
+    """This package as a zip file."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    parent, name = os.path.split(package)
+    return shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="reelrank-code-"), name), "zip", parent, name)
+
+
+@functools.cache
+def _send_code(application: str) -> None:
+    SparkContext._active_spark_context.addPyFile(_zipped())
+
+
+def share_code(spark: SparkSession) -> None:
+    """Send this package to the workers, once per application, so that they need not have it installed."""
+    _send_code(spark.sparkContext.applicationId)
+
+
 @functools.cache
 def _local_root() -> str:
     return tempfile.mkdtemp(prefix="reelrank-", dir="/tmp")
