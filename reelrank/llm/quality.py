@@ -181,6 +181,7 @@ def _judged(
     docs: DataFrame, row: Column, evidence: Evidence, base_rate: float, text_col: str, site_col: str, path_col: str
 ) -> DataFrame:
     """``row, evidence, site_rate, path_rate, p_good`` of every row of ``docs``, ``row`` being what to carry along."""
+    session.share_code(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(evidence)
     inputs = docs.select(
         row.alias("row"), F.col(site_col).cast("string").alias("site"), F.col(path_col).cast("string").alias("path"),

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank import session
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table of ``data_dir``."""
@@ -17,7 +19,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *more: str) -> DataFrame:
-    """Just the id and the text, as ``doc_id`` and ``text``, and the columns ``more``, whatever else ``docs`` holds."""
+    """Just the id and the text, as ``doc_id`` and ``text``, and the columns ``more``, whatever else ``docs`` holds.
+
+    Operators read their texts through this, so it also sees to it that workers have the operators' code.
+    """
+    session.share_code(docs.sparkSession)
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), *more)
 
 
@@ -47,6 +53,7 @@ def map_batches(
     df: DataFrame, rows: Callable[[pa.RecordBatch], Iterable[tuple] | pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Apply ``rows`` to each Arrow batch; it returns result rows as tuples or a ready batch."""
+    session.share_code(df.sparkSession)
     out = to_arrow(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,6 +96,7 @@ def integer_vectors(
 
     Vectors that are null or hold a null, an infinite or an undefined component are left out.
     """
+    session.share_code(vectors.sparkSession)
     kept = vectors.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"), F.col(vector_col).cast("array<double>").alias("vector")
     )
