@@ -20,17 +20,13 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 
-@functools.cache
-def _zipped() -> str:
-    """This package as a zip file."""
-    package = os.path.dirname(os.path.abspath(__file__))
-    parent, name = os.path.split(package)
-    return shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="reelrank-code-"), name), "zip", parent, name)
-
-
 @functools.cache
 def _send_code(application: str) -> None:
-    SparkContext._active_spark_context.addPyFile(_zipped())
+    package = os.path.dirname(os.path.abspath(__file__))
+    if os.path.isdir(package):  # else it runs from a file that was sent already
+        parent, name = os.path.split(package)
+        archive = os.path.join(tempfile.mkdtemp(prefix="reelrank-code-"), name)
+        SparkContext._active_spark_context.addPyFile(shutil.make_archive(archive, "zip", parent, name))
 
 
 def share_code(spark: SparkSession) -> None:
