@@ -36,13 +36,16 @@ def fit_als(
     reg_param: float = 0.1,
     seed: int = 42,
     num_blocks: int | None = None,
+    nonnegative: bool = True,
+    n_ratings: int | None = None,
 ) -> ALSModel:
-    """Non-negative explicit-feedback ALS on ``userId, movieId, rating``.
+    """Explicit-feedback ALS on ``userId, movieId, rating``, with factors of 0 or more unless told otherwise.
 
     ``num_blocks`` sets both user and item blocks; by default they follow
-    from the number of ratings (see ``als_blocks``). Ids must fit in 32 bits, which ALS checks itself.
+    from the number of ratings (see ``als_blocks``), which are counted unless
+    ``n_ratings`` is given. Ids must fit in 32 bits, which ALS checks itself.
     """
-    blocks = num_blocks or als_blocks(training.count(), training.sparkSession.sparkContext.defaultParallelism)
+    blocks = num_blocks or als_blocks(training.count() if n_ratings is None else n_ratings, training.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -50,7 +53,7 @@ def fit_als(
         userCol="userId",
         itemCol="movieId",
         ratingCol="rating",
-        nonnegative=True,
+        nonnegative=nonnegative,
         implicitPrefs=False,
         coldStartStrategy="drop",
         seed=seed,
@@ -74,6 +77,15 @@ def split_factors(factors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return users, items
 
 
+def scored_ratings(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
+    """``ratings`` whose user and movie have factors, with their dot product as ``als_score``."""
+    users = user_factors.select(F.col("id").alias("userId"), F.col("features").alias("_user"))
+    items = item_factors.select(F.col("id").alias("movieId"), F.col("features").alias("_item"))
+    products = F.zip_with("_user", "_item", lambda a, b: a.cast("double") * b.cast("double"))
+    score = F.aggregate(products, F.lit(0.0), lambda total, x: total + x).cast("float")
+    return ratings.join(users, "userId").join(items, "movieId").withColumn("als_score", score).drop("_user", "_item")
+
+
 def top_candidates(user_factors: DataFrame, item_factors: DataFrame, k: int = CANDIDATES_PER_USER) -> DataFrame:
     """``userId, rank, movieId, als_score``: each user's ``k`` best items.
 

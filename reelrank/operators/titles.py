@@ -1,4 +1,4 @@
-"""Nearest catalogue titles for titles that match none exactly.
+"""Catalogue titles for requests that name none exactly: the nearest spelling, or the most words in common.
 
 Two texts within ``d`` edits share at least one of ``d + 1`` equal parts of
 either, moved by at most ``d`` characters. Joining on those parts finds every
@@ -7,9 +7,11 @@ near pair without comparing each title with the whole catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions.scoring import rank_key
+
 MAX_EDITS = 2
 
 
@@ -60,3 +62,34 @@ def suggest_titles(wanted: DataFrame, movies: DataFrame, max_edits: int = MAX_ED
         .groupBy("form").agg(F.min(F.struct("distance", "movie")).alias("best"))
     )
     return asked.join(nearest, "form").select("query_title", "best.movie.movieId", "best.movie.title", "best.distance", "requests")
+
+
+def _words(text: Column) -> Column:
+    """Runs of letters, marks and numbers of any script, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
+
+
+def search_titles(wanted: DataFrame, movies: DataFrame, k: int = 15) -> DataFrame:
+    """``query_title, rank, movieId, title, score``: the ``k`` titles that share the most telling words with each query.
+
+    ``wanted`` has a ``query_title``; nulls are left out and repeats count
+    once. Scores are BM25 over the words of all titles, ranked by the score
+    rounded to six decimals, then by movie id. Queries with the same words are
+    searched once, and each title's words are weighed once for all queries.
+    """
+    asked = wanted.where("query_title is not null").distinct().withColumn("words", F.array_sort(F.array_distinct(_words(F.col("query_title")))))
+    asked = asked.select("query_title", F.array_join("words", " ").alias("words")).where("words <> ''")
+    titles = movies.select("movieId", _words(F.col("title")).alias("words")).withColumn("length", F.size("words"))
+    n, mean = movies.select(F.size(_words(F.col("title"))).alias("length")).agg(F.count(F.lit(1)), F.avg("length")).first()
+    postings = titles.select("movieId", "length", F.explode("words").alias("word")).groupBy("movieId", "length", "word").agg(F.count(F.lit(1)).alias("tf"))
+    holding = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    needed = asked.select("words").distinct().select("words", F.explode(F.split("words", " ")).alias("word"))
+    rarity = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    often = 2.2 * F.col("tf") / (F.col("tf") + 1.2 * (0.25 + 0.75 * F.col("length") / (mean or 1.0)))
+    scored = (
+        postings.join(holding, "word").select("word", "movieId", (rarity * often).alias("part"))
+        .join(needed, "word").groupBy("words", "movieId").agg(F.sum("part").alias("score"))
+    )
+    order = Window.partitionBy("words").orderBy(rank_key(F.col("score")).desc(), "movieId")
+    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return asked.join(best, "words").join(movies.select("movieId", "title"), "movieId").select("query_title", "rank", "movieId", "title", "score")
