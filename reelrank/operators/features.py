@@ -82,6 +82,22 @@ def tfidf_weights(clean: DataFrame) -> DataFrame:
     return _with_idf(clean).select("movieId", F.inline(_weighted(F.col("genres"), F.col("_idf"))))
 
 
+def genre_vectors(tagged: DataFrame, clean: DataFrame) -> DataFrame:
+    """``tagged`` with ``vec``, the dense unit vector of its ``genres`` weighted as in the catalogue ``clean``.
+
+    Names other than allowed genres are dropped; a genre that no movie has
+    counts as the rarest possible.
+    """
+    counted = clean.select(F.count(F.lit(1))).scalar()
+    idf = F.map_zip_with(
+        F.map_from_arrays(F.array(*map(F.lit, ALLOWED_GENRES)), F.array_repeat("_rarest", len(ALLOWED_GENRES))), "_idf",
+        lambda genre, rarest, known: F.coalesce(known, rarest),
+    )
+    kept = F.filter(F.coalesce("genres", F.array().cast("array<string>")), lambda g: g.isin(*ALLOWED_GENRES))
+    rows = tagged.withColumns({"_idf": idf_map(clean), "_rarest": F.log(counted.cast("double") + 1)}).withColumn("_idf", idf)
+    return rows.withColumn("vec", dense_unit(_unit(_weighted(kept, F.col("_idf"))))).drop("_idf", "_rarest")
+
+
 def unit_vectors(clean: DataFrame) -> DataFrame:
     """Per movie: ``movieId, title, genres, signature, unit`` (array of structs).
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank import session
 from reelrank.functions.scoring import RANK_DECIMALS
 from reelrank.operators.features import dense_unit, unit_vectors
 from reelrank.operators.topk import top_k_by_dot
@@ -84,13 +85,29 @@ def similar_to_profiles(vectors: DataFrame, profiles: DataFrame, k: int = 15) ->
     order). Returns ``qid, rank, movieId, content_score``.
     """
     reps = signature_representatives(vectors, k)
+    ranked = top_k_by_dot(_as_unit_queries(profiles, k), _as_items(reps, exclude=False), round_ranking=True, rank_slack=_SLACK)
+    return ranked.select("qid", "rank", F.col("iid").alias("movieId"), F.col("score").alias("content_score"))
+
+
+def releases_for_profiles(releases: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
+    """Top ``k`` releases per profile vector: ``qid, rank``, the release's columns and ``content_score``.
+
+    ``releases`` are those of one snapshot, with ``id, popularity, vec``. Ties
+    go to the more popular release, then to the lower id.
+    """
+    order = Window.orderBy(F.desc_nulls_last("popularity"), "id")  # one day's snapshot, a few pages
+    placed = session.scratch_table(releases.withColumn("place", F.row_number().over(order).cast("long")), "releases_for_profiles")
+    items = placed.select(F.col("place").alias("iid"), F.col("vec").alias("ivec"), F.lit(None).cast("long").alias("iexcl"))
+    ranked = top_k_by_dot(_as_unit_queries(profiles, k), items, round_ranking=True, rank_slack=_SLACK)
+    return ranked.join(placed, F.col("iid") == F.col("place")).drop("iid", "place", "vec").withColumnRenamed("score", "content_score")
+
+
+def _as_unit_queries(profiles: DataFrame, k: int) -> DataFrame:
     # Item vectors are unit or zero, so scaling the profile to unit length
     # turns its dot products into cosines; a zero profile stays zero.
     norm = F.sqrt(F.aggregate("qvec", F.lit(0.0), lambda acc, x: acc + x * x))
     unit = F.when(norm > 0, F.transform("qvec", lambda x: x / norm)).otherwise(F.col("qvec"))
-    q = profiles.select("qid", unit.alias("qvec"), F.lit(k).alias("qk"), F.lit(None).cast("long").alias("qexcl"))
-    ranked = top_k_by_dot(q, _as_items(reps, exclude=False), round_ranking=True, rank_slack=_SLACK)
-    return ranked.select("qid", "rank", F.col("iid").alias("movieId"), F.col("score").alias("content_score"))
+    return profiles.select("qid", unit.alias("qvec"), F.lit(k).alias("qk"), F.lit(None).cast("long").alias("qexcl"))
 
 
 def similar_all_movies(vectors: DataFrame, k: int = 15) -> DataFrame:

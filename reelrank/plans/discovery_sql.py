@@ -60,3 +60,16 @@ scored AS (
 SELECT query_title, row_number() OVER (PARTITION BY query_title ORDER BY round(score, 6) DESC, movieId) AS rank, movieId, title, score
 FROM scored QUALIFY rank <= 15
 """
+
+REQUEST_SESSIONS = """
+WITH marked AS (
+  SELECT user_id, requested_at,
+         coalesce(requested_at - lag(requested_at) OVER (PARTITION BY user_id ORDER BY requested_at) > INTERVAL 30 MINUTE, TRUE) AS fresh
+  FROM rec_requests WHERE user_id IS NOT NULL
+),
+numbered AS (
+  SELECT *, sum(fresh::INT) OVER (PARTITION BY user_id ORDER BY requested_at ROWS UNBOUNDED PRECEDING) AS number FROM marked
+)
+SELECT user_id, min(requested_at) AS started_at, max(requested_at) AS ended_at, count(*) AS requests
+FROM numbered GROUP BY user_id, number
+"""

@@ -14,6 +14,7 @@ from reelrank import session
 from reelrank.plans.snapshot import genre_dim_daily
 from reelrank.sources import snapshot_io, tables
 from reelrank.streaming import ratings_upsert
+from reelrank.streaming import request_sessions as sessions_stream
 from reelrank.streaming import trending_stream as snapshot_stream
 
 
@@ -40,3 +41,11 @@ def trending_stream(spark: SparkSession, data_dir: str, folder: str | None = Non
     )
     query.awaitTermination()
     return snapshot_io.read_days(spark, f"{folder}/days")
+
+
+def request_sessions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each user's sessions, maintained while the request log streams in."""
+    folder = folder or session.run_folder(spark, "request_sessions")
+    log = sessions_stream.request_stream(spark, tables.stream_path(data_dir, "rec_requests"))
+    sessions_stream.start_sessions(log, f"{folder}/sessions", f"{folder}/checkpoint").awaitTermination()
+    return sessions_stream.read_sessions(spark, f"{folder}/sessions")

@@ -1,18 +1,9 @@
 """Continuous current-rating table from a stream of rating events.
 
-Each micro-batch is reduced to the latest valid event of every pair and
-written to a folder of its own, so that a batch repeated after a restart
-replaces its rows. Nothing is kept in streaming state and no watermark drops
-late events: reading the table takes the latest change of every pair. Every
-few batches all changes so far are folded into one base, from which reading
-then starts, so reads don't slow down with the number of batches. Invalid
-events go to a quarantine file sink. Progress lives in checkpoint folders, so
-a stopped job resumes where it left off.
-
-Layout: ``kind=change/slot=S/batch=N`` and ``kind=base/slot=S/batch=N``, the
-latter holding everything up to batch ``N``. There are two slots for bases and
-``CHANGE_SLOTS`` for changes, written in turn, so that the table doesn't grow
-with the number of batches: what a slot held before is part of a newer base.
+The table keeps the latest valid event of every pair, however late it comes
+(see ``folded_table`` for how it is stored). Invalid events go to a quarantine
+file sink. Progress lives in checkpoint folders, so a stopped job resumes
+where it left off.
 """
 
 from __future__ import annotations
@@ -21,11 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reelrank import session
 from reelrank.operators.ratings import is_valid_rating
+from reelrank.streaming.folded_table import FOLD_EVERY, FoldedTable
 
-#: Batches after which changes are folded into a base, and the batches whose changes are kept.
-FOLD_EVERY, CHANGE_SLOTS = 16, 128
 RATINGS_SCHEMA = "userId bigint, movieId bigint, rating double, rated_at timestamp"
 
 
@@ -37,26 +26,16 @@ def rating_events(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
+def _current(table: str) -> FoldedTable:
+    return FoldedTable(table, RATINGS_SCHEMA, _latest)
+
+
 def start_upsert(
     events: DataFrame, table: str, checkpoint: str, *, available_now: bool = True, fold_every: int = FOLD_EVERY
 ) -> StreamingQuery:
-    """Start the upsert of valid events into the current-rating table at ``table``.
-
-    ``fold_every`` may differ from run to run, up to half of ``CHANGE_SLOTS``.
-    """
-    if not 0 < fold_every <= CHANGE_SLOTS // 2:
-        raise ValueError(f"fold_every must lie between 1 and {CHANGE_SLOTS // 2}")
-
-    def write_changes(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(is_valid_rating(F.col("rating")))
-        _write_slot(_latest(valid), f"{table}/kind=change/slot={batch_id % CHANGE_SLOTS}", batch_id)
-        if (batch_id + 1) % fold_every == 0:
-            start, slot = _newest_base(batch.sparkSession, table, before=batch_id)
-            _write_slot(_since(batch.sparkSession, table, start), f"{table}/kind=base/slot={1 - slot}", batch_id)
-
-    writer = events.writeStream.foreachBatch(write_changes).option("checkpointLocation", f"{checkpoint}/upsert")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    """Start the upsert of valid events into the current-rating table at ``table``."""
+    valid = events.where(is_valid_rating(F.col("rating")))
+    return _current(table).follow(valid, f"{checkpoint}/upsert", available_now=available_now, fold_every=fold_every)
 
 
 def _latest(events: DataFrame) -> DataFrame:
@@ -75,30 +54,6 @@ def start_quarantine(events: DataFrame, folder: str, checkpoint: str, *, availab
     return writer.start()
 
 
-def _write_slot(rows: DataFrame, slot: str, batch_id: int) -> None:
-    rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch").parquet(slot)
-
-
-def _newest_base(spark: SparkSession, table: str, before: int | None = None) -> tuple[int, int]:
-    """Last batch of the newest whole base, and its slot; with ``before``, of those that end before that batch.
-
-    Without a base, the batch is -1.
-    """
-    found = [(-1, 1)]
-    for slot in (0, 1):
-        folder = f"{table}/kind=base/slot={slot}"
-        if session.has_table(spark, folder):
-            found += [(int(name.removeprefix("batch=")), slot) for name in session.listed(spark, folder) if name.startswith("batch=")]
-    return max(base for base in found if before is None or base[0] < before)
-
-
-def _since(spark: SparkSession, table: str, start: int) -> DataFrame:
-    """The latest rating of every pair in the base that ends with batch ``start`` and the changes after it."""
-    stored = spark.read.schema(f"{RATINGS_SCHEMA}, kind string, slot int, batch long").parquet(table)
-    base = (F.col("kind") == "base") & (F.col("batch") == start)
-    return _latest(stored.where(base | (F.col("kind") == "change") & (F.col("batch") > start)))
-
-
 def read_current(spark: SparkSession, table: str) -> DataFrame:
-    """The current-rating table: the newest base and the changes after it, the latest of every pair."""
-    return _since(spark, table, _newest_base(spark, table)[0])
+    """The current-rating table: the latest valid rating of every pair."""
+    return _current(table).read(spark)

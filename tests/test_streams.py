@@ -2,11 +2,12 @@
 
 import datetime as dt
 import os
+import random
 
 import pyarrow.parquet as pq
 
 from reelrank.operators import ratings as ra
-from reelrank.streaming import ratings_upsert
+from reelrank.streaming import folded_table, ratings_upsert, request_sessions
 from tests.compare import spark_rows
 
 
@@ -40,7 +41,7 @@ def test_upsert_survives_restart(spark, sf001, scratch):
 
 def test_a_long_stream_keeps_two_bases_and_loses_nothing(spark, scratch, monkeypatch):
     """Made-up ratings, one file and so one batch for each day; the fold interval changes on the way."""
-    monkeypatch.setattr(ratings_upsert, "CHANGE_SLOTS", 8)
+    monkeypatch.setattr(folded_table, "CHANGE_SLOTS", 8)
     source, out, rows = f"{scratch}/source", f"{scratch}/current", []
     for run, fold_every in enumerate((3, 4, 2)):
         for day in range(7 * run, 7 * run + 7):
@@ -54,3 +55,26 @@ def test_a_long_stream_keeps_two_bases_and_loses_nothing(spark, scratch, monkeyp
         assert spark_rows(got)[1] == spark_rows(want.select(*got.columns))[1]
     stored = spark.read.parquet(out).select("kind", "batch").distinct().collect()
     assert sum(r.kind == "base" for r in stored) == 2 and sum(r.kind == "change" for r in stored) == 8
+
+
+def test_sessions_whatever_the_order_and_the_batches(spark, scratch):
+    """Made-up requests, shuffled over several files and two runs; gaps of exactly half an hour don't split."""
+    draw, start = random.Random(2), dt.datetime(2024, 1, 1, 22)
+    times = [(draw.choice([None, 1, 2, 3]), start + dt.timedelta(minutes=10 * draw.randrange(60), microseconds=draw.choice([0, 0, 1]))) for _ in range(160)]
+    want = []
+    for user in (1, 2, 3):
+        for time in sorted(t for u, t in times if u == user):
+            if want and want[-1][0] == user and time - want[-1][2] <= dt.timedelta(minutes=30):
+                want[-1][2:] = [time, want[-1][3] + 1]
+            else:
+                want.append([user, time, time, 1])
+    assert len(want) > 6
+    rows = [(i, time, "similar", user, None, None) for i, (user, time) in enumerate(times)]
+    for run in range(2):
+        for part in range(3):
+            some = spark.createDataFrame(rows[3 * run + part :: 6], request_sessions.REQUESTS_SCHEMA)
+            some.coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+        log = request_sessions.request_stream(spark, f"{scratch}/log", max_files_per_trigger=1)
+        request_sessions.start_sessions(log, f"{scratch}/sessions", f"{scratch}/checkpoint", fold_every=2).awaitTermination()
+    got = request_sessions.read_sessions(spark, f"{scratch}/sessions").collect()
+    assert sorted(map(list, got)) == want
