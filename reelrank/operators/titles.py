@@ -79,7 +79,9 @@ def search_titles(wanted: DataFrame, movies: DataFrame, k: int = 15) -> DataFram
     """
     asked = wanted.where("query_title is not null").distinct().withColumn("words", F.array_sort(F.array_distinct(_words(F.col("query_title")))))
     asked = asked.select("query_title", F.array_join("words", " ").alias("words")).where("words <> ''")
-    titles = movies.select("movieId", _words(F.col("title")).alias("words")).withColumn("length", F.size("words"))
+    # A small table of titles may meet very many queries: it is dealt to all tasks.
+    spread = movies.select("movieId", "title").repartition(movies.sparkSession.sparkContext.defaultParallelism, "movieId")
+    titles = spread.select("movieId", _words(F.col("title")).alias("words")).withColumn("length", F.size("words"))
     n, mean = movies.select(F.size(_words(F.col("title"))).alias("length")).agg(F.count(F.lit(1)), F.avg("length")).first()
     postings = titles.select("movieId", "length", F.explode("words").alias("word")).groupBy("movieId", "length", "word").agg(F.count(F.lit(1)).alias("tf"))
     holding = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
