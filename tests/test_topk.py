@@ -1,10 +1,12 @@
 """The blocked scorer against a brute-force ranking of every pair."""
 
 import numpy as np
+import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from reelrank.functions.scoring import RANK_DECIMALS
+from reelrank.operators import topk
 from reelrank.operators.topk import block_grid, top_k_by_dot
 
 
@@ -76,3 +78,31 @@ def test_plans_shuffle_no_more_than_they_must(spark):
     plan = lambda **how: top_k_by_dot(queries, items, **how)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan()
     assert "WindowGroupLimit" in plan(n_query_blocks=1, n_item_blocks=2)
+
+
+def test_short_items_are_skipped(spark, monkeypatch):
+    """Made-up vectors, most of them short: few are multiplied, and the results are those of all pairs."""
+    monkeypatch.setattr(topk, "_ITEM_BLOCK", 8)
+    rng = np.random.default_rng(5)
+    queries = [(q, rng.random(4).tolist(), 3, None) for q in range(40)]
+    items = [(i, (rng.random(4) / (1 + i % 50)).tolist(), None) for i in range(600)]
+    items += [(600 + i, items[i][1], None) for i in range(100)] + [(800, [0.0] * 4, None)]
+    qdf = spark.createDataFrame(queries, "qid long, qvec array<double>, qk int, qexcl long")
+    idf = spark.createDataFrame(items, "iid long, ivec array<double>, iexcl long")
+    want = _brute(queries, items, False)
+    for how in ({}, {"broadcast_item_bytes": 0}):
+        assert {(r.qid, r.rank, r.iid, round(r.score, 9)) for r in topk.top_k_by_dot(qdf, idf, **how).collect()} == want
+        scored = {r.qid: r.scored for r in topk.pairs_scored(qdf, idf, **how).collect()}
+        assert len(scored) == 40 and min(scored.values()) >= 3
+        assert sum(scored.values()) < 0.5 * 40 * len(items)
+
+
+def test_equal_vectors_rank_by_id():
+    """Made-up vectors, each many times: whatever the matrix products' last bits are, the lowest ids come first."""
+    rng = np.random.default_rng(9)
+    vectors = rng.random((3, 19))
+    items = pd.DataFrame({"iid": np.arange(3000), "ivec": [vectors[i % 3] for i in range(3000)], "iexcl": np.nan})
+    queries = pd.DataFrame({"qid": np.arange(511), "qvec": list(rng.random((511, 19))), "qk": 5, "qexcl": np.nan})
+    found = topk._winners(queries, topk._item_arrays(items), 0.0).groupby("qid").head(5)
+    best = (np.stack(queries["qvec"]) @ vectors.T).argmax(axis=1)
+    assert (found["iid"].to_numpy().reshape(-1, 5) == best[:, None] + 3 * np.arange(5)).all()
