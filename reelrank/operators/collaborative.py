@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.operators.topk import top_k_by_dot
+from reelrank.operators.topk import pairs_scored, top_k_by_dot
 
 CANDIDATES_PER_USER = 10
 #: Ratings one block of users or items should hold, and the fewest blocks.
@@ -86,13 +86,9 @@ def scored_ratings(ratings: DataFrame, user_factors: DataFrame, item_factors: Da
     return ratings.join(users, "userId").join(items, "movieId").withColumn("als_score", score).drop("_user", "_item")
 
 
-def top_candidates(user_factors: DataFrame, item_factors: DataFrame, k: int = CANDIDATES_PER_USER) -> DataFrame:
-    """``userId, rank, movieId, als_score``: each user's ``k`` best items.
-
-    Scores are factor dot products (``float``), ranked descending with ties
-    to the smaller movie id.
-    """
-    queries = user_factors.select(
+def _users_and_items(user_factors: DataFrame, item_factors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Factors as the top-k scorer takes them."""
+    users = user_factors.select(
         F.col("id").alias("qid"), F.col("features").cast("array<double>").alias("qvec"),
         F.lit(k).alias("qk"), F.lit(None).cast("long").alias("qexcl"),
     )
@@ -100,7 +96,26 @@ def top_candidates(user_factors: DataFrame, item_factors: DataFrame, k: int = CA
         F.col("id").alias("iid"), F.col("features").cast("array<double>").alias("ivec"),
         F.lit(None).cast("long").alias("iexcl"),
     )
-    ranked = top_k_by_dot(queries, items)
+    return users, items
+
+
+def candidate_savings(user_factors: DataFrame, item_factors: DataFrame, k: int = CANDIDATES_PER_USER) -> DataFrame:
+    """``scored, users, skipped``: how many users were multiplied with so many movies, and the share of all movies that spared them.
+
+    A movie is skipped if its factors are too small for a place among a user's ``k`` best.
+    """
+    n_items = item_factors.agg(F.count(F.lit(1)).alias("n_items"))
+    users = pairs_scored(*_users_and_items(user_factors, item_factors, k)).groupBy("scored").agg(F.count(F.lit(1)).alias("users"))
+    return users.crossJoin(F.broadcast(n_items)).select("scored", "users", (1 - F.col("scored") / F.col("n_items")).alias("skipped"))
+
+
+def top_candidates(user_factors: DataFrame, item_factors: DataFrame, k: int = CANDIDATES_PER_USER) -> DataFrame:
+    """``userId, rank, movieId, als_score``: each user's ``k`` best items.
+
+    Scores are factor dot products (``float``), ranked descending with ties
+    to the smaller movie id.
+    """
+    ranked = top_k_by_dot(*_users_and_items(user_factors, item_factors, k))
     return ranked.select(
         F.col("qid").alias("userId"), "rank", F.col("iid").alias("movieId"),
         F.col("score").cast("float").alias("als_score"),

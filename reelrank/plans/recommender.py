@@ -228,6 +228,15 @@ def als_recommend_all_users(spark: SparkSession, data_dir: str, model: str | Non
     return session.write_table(out, session.run_folder(spark, "als_recommendations"))
 
 
+def candidate_savings(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """How much of the catalogue is skipped when every user's best movies are sought, by number of movies scored.
+
+    Movies with small factors can't reach a user's list; where few are skipped,
+    recommending for all users costs as much as scoring every pair.
+    """
+    return session.scratch_table(co.candidate_savings(*_factors(spark, data_dir, model)), "candidate_savings")
+
+
 def als_recommend_for_requests(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Logged collaborative requests answered from the model saved at ``model``, or one trained now.
 

@@ -58,3 +58,12 @@ def test_candidates_score_dot_products(spark, planted):
     for uid, vec in u.items():
         best = np.sort([vec @ v for v in i.values()])[::-1]
         assert tenth[uid] == pytest.approx(best[9], rel=1e-5)
+
+
+def test_savings_count_every_user(spark):
+    """Made-up factors: one large movie and 3,000 small ones, of which all but the first block are skipped."""
+    users = spark.createDataFrame([(u, [1.0, float(u % 3)]) for u in range(20)], "id long, features array<double>")
+    movies = spark.createDataFrame([(i, [9.0, 9.0] if i == 2999 else [1 / (i + 1)] * 2) for i in range(3000)], "id long, features array<double>")
+    (row,) = co.candidate_savings(users, movies, k=1).collect()
+    assert (row.scored, row.users, round(row.skipped, 6)) == (1024, 20, round(1 - 1024 / 3000, 6))
+    assert co.candidate_savings(users, movies.limit(0)).count() == 0
