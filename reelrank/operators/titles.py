@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank import session
 from reelrank.functions.scoring import rank_key
 
 MAX_EDITS = 2
@@ -69,29 +70,70 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), F.lit(0))
 
 
+#: Scores are told apart by six decimals; bounds leave more room than that.
+_ROOM = 1e-5
+
+
 def search_titles(wanted: DataFrame, movies: DataFrame, k: int = 15) -> DataFrame:
     """``query_title, rank, movieId, title, score``: the ``k`` titles that share the most telling words with each query.
 
     ``wanted`` has a ``query_title``; nulls are left out and repeats count
     once. Scores are BM25 over the words of all titles, ranked by the score
     rounded to six decimals, then by movie id. Queries with the same words are
-    searched once, and each title's words are weighed once for all queries.
+    searched once.
+
+    A query meets only titles that hold one of its telling words (see
+    ``telling_words``), so words like "the" don't pair it with half the catalogue.
     """
     asked = wanted.where("query_title is not null").distinct().withColumn("words", F.array_sort(F.array_distinct(_words(F.col("query_title")))))
     asked = asked.select("query_title", F.array_join("words", " ").alias("words")).where("words <> ''")
-    # A small table of titles may meet very many queries: it is dealt to all tasks.
-    spread = movies.select("movieId", "title").repartition(movies.sparkSession.sparkContext.defaultParallelism, "movieId")
-    titles = spread.select("movieId", _words(F.col("title")).alias("words")).withColumn("length", F.size("words"))
-    n, mean = movies.select(F.size(_words(F.col("title"))).alias("length")).agg(F.count(F.lit(1)), F.avg("length")).first()
-    postings = titles.select("movieId", "length", F.explode("words").alias("word")).groupBy("movieId", "length", "word").agg(F.count(F.lit(1)).alias("tf"))
-    holding = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    needed = asked.select("words").distinct().select("words", F.explode(F.split("words", " ")).alias("word"))
-    rarity = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    often = 2.2 * F.col("tf") / (F.col("tf") + 1.2 * (0.25 + 0.75 * F.col("length") / (mean or 1.0)))
+    weights = session.scratch_table(word_weights(movies), "search_titles")
+    telling = telling_words(asked.select("words").distinct(), weights, k)
+    # Small tables make very many pairs: titles are dealt to all tasks, as the queries are.
+    titles = weights.repartition(movies.sparkSession.sparkContext.defaultParallelism, "movieId").groupBy("movieId").agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("held"))
+    # A title with several telling words is scored where it meets the first of them.
+    is_first = F.col("word") == F.array_min(F.array_intersect("telling", "held.word"))
+    shared = F.filter("held", lambda w: F.array_contains("every", w["word"]))
     scored = (
-        postings.join(holding, "word").select("word", "movieId", (rarity * often).alias("part"))
-        .join(needed, "word").groupBy("words", "movieId").agg(F.sum("part").alias("score"))
+        titles.select("movieId", "held", F.explode("held.word").alias("word"))
+        .join(telling.select("words", F.split("words", " ").alias("every"), "telling", F.explode("telling").alias("word")), "word").where(is_first)
+        .select("words", "movieId", F.aggregate(shared, F.lit(0.0), lambda total, w: total + w["weight"]).alias("score"))
     )
     order = Window.partitionBy("words").orderBy(rank_key(F.col("score")).desc(), "movieId")
     best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return asked.join(best, "words").join(movies.select("movieId", "title"), "movieId").select("query_title", "rank", "movieId", "title", "score")
+
+
+def word_weights(movies: DataFrame) -> DataFrame:
+    """``movieId, word, weight``: what each distinct word of each title adds to the score of a query that has it."""
+    titles = movies.select("movieId", _words(F.col("title")).alias("words")).withColumn("length", F.size("words"))
+    n, mean = titles.agg(F.count(F.lit(1)), F.avg("length")).first()
+    postings = titles.select("movieId", "length", F.explode("words").alias("word")).groupBy("movieId", "length", "word").agg(F.count(F.lit(1)).alias("tf"))
+    holding = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    rarity = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    often = 2.2 * F.col("tf") / (F.col("tf") + 1.2 * (0.25 + 0.75 * F.col("length") / (mean or 1.0)))
+    return postings.join(holding, "word").select("movieId", "word", (rarity * often).alias("weight"))
+
+
+def telling_words(queries: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+    """``words, telling``: those words of each query of which every one of its ``k`` best titles has at least one.
+
+    ``words`` has a query's distinct words with spaces between them.
+
+    The ``k``-th highest weight of any word is a score that ``k`` titles reach.
+    The lightest words of a query whose highest weights together stay below
+    that can't lift a title into its list by themselves; the others are telling.
+    """
+    heaviest = Window.partitionBy("word").orderBy(F.desc("weight"))
+    bounds = (
+        weights.select("word", "weight", F.row_number().over(heaviest).alias("place")).where(F.col("place") <= k)
+        .groupBy("word").agg(F.max("weight").alias("most"), F.max(F.when(F.col("place") == k, F.col("weight"))).alias("reached"))
+    )
+    lighter = Window.partitionBy("words").orderBy("most", "word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tasks = queries.sparkSession.sparkContext.defaultParallelism
+    return (
+        queries.select("words", F.explode(F.split("words", " ")).alias("word")).join(bounds, "word").repartition(tasks, "words")
+        .select("words", "word", F.sum("most").over(lighter).alias("together"), F.max("reached").over(Window.partitionBy("words")).alias("needed"))
+        .where(F.col("together") >= F.coalesce("needed", F.lit(0.0)) - _ROOM)
+        .groupBy("words").agg(F.collect_list("word").alias("telling"))
+    )

@@ -1,14 +1,17 @@
-"""Movies liked together, alerts and audiences against plain loops; all rows are made up for the tests."""
+"""Movies liked together, alerts, audiences and title search against plain loops; all rows are made up for the tests."""
 
 import collections
 import datetime as dt
 import itertools
+import math
 import random
+import re
 
 import pytest
 
 from reelrank.operators import history as hi
 from reelrank.operators import liked_together as lt
+from reelrank.operators import titles as ti
 
 START = dt.date(2024, 1, 1)
 
@@ -71,3 +74,35 @@ def test_audiences_of_any_range(spark):
         inside = [(u, m) for u, m, d in valid if last - r.days < d <= last]
         assert r.users == pytest.approx(len({u for u, _ in inside}), rel=0.05)
         assert r.movies == len({m for _, m in inside})
+
+
+def test_title_search_skips_no_title_that_belongs_in_a_list(spark):
+    """Every telling word matters: lists equal those from scoring all titles, for frequent words alone too."""
+    draw = random.Random(6)
+    words = ["the", "of", *(f"w{i}" for i in range(30)), "Ünder", "東京"]
+    title = lambda: " ".join(words[int(len(words) * draw.random() ** 3)] for _ in range(draw.choice([1, 2, 3, 5, 9])))
+    movies = [(i, title().title()) for i in range(300)] + [(900, ""), (901, "!?"), (902, None)]
+    queries = [*{title() for _ in range(80)}, "the", "The of", "OF the", "of, w29 the", "unknown", "unknown the", "", "?!", None, "the"]
+    split = lambda text: re.findall(r"\w+", (text or "").lower())
+    held = {m: collections.Counter(split(t)) for m, t in movies}
+    sizes = [sum(h.values()) for m, h in held.items() if m != 902]
+    df = collections.Counter(w for h in held.values() for w in h)
+    mean = sum(sizes) / len(sizes)
+    want = {}
+    for query in {q for q in queries if q}:
+        found = []
+        for movie, counts in held.items():
+            size, score = sum(counts.values()), 0.0
+            for w in set(split(query)) & set(counts):
+                rarity = math.log(1 + (len(movies) - df[w] + 0.5) / (df[w] + 0.5))
+                score += rarity * 2.2 * counts[w] / (counts[w] + 1.2 * (0.25 + 0.75 * size / mean))
+            if score:
+                found.append((-round(score, 6), movie))
+        want |= {(query, n): movie for n, (_, movie) in enumerate(sorted(found)[:4], 1)}
+    frame = spark.createDataFrame([(q,) for q in queries], "query_title string")
+    catalogue = spark.createDataFrame(movies, "movieId long, title string")
+    got = ti.search_titles(frame, catalogue, 4).collect()
+    assert {(r.query_title, r.rank): r.movieId for r in got} == want
+    assert len(got) == len(want) and ti.search_titles(frame, catalogue.limit(0)).count() == 0
+    telling = ti.telling_words(spark.createDataFrame([("of the w29",)], "words string"), ti.word_weights(catalogue), 1).first().telling
+    assert "w29" in telling and "the" not in telling
