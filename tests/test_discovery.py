@@ -7,6 +7,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from reelrank.operators import history as hi
@@ -38,6 +39,19 @@ def test_partners_whichever_way_users_are_counted(spark, monkeypatch, least_busy
     assert lt.liked_together(frame.limit(0)).count() == 0
 
 
+def test_fans_of_a_popular_movie_are_counted_in_several_cells(spark, monkeypatch):
+    draw = random.Random(7)
+    rows = sorted({(u, m) for u in range(200) for m in [0, *draw.sample(range(1, 60), draw.choice([2, 5, 12]))]})
+    frame = spark.createDataFrame(rows, "userId long, movieId long")
+    whole = {tuple(r) for r in lt.liked_together(frame, 5).collect()}
+    monkeypatch.setattr(lt, "LEAST_CELL", 100)
+    monkeypatch.setattr(lt, "CELL_LIKES", 300)
+    sizes = collections.Counter(u for u, _ in rows)
+    _, cells = lt._cells(np.array([sum(sizes[u] for u, m in rows if m == movie) for movie in range(60)]), 300)
+    assert cells[0] > 3 and cells.min() == 1
+    assert {tuple(r) for r in lt.liked_together(frame, 5).collect()} == whole and len(whole) == 300
+
+
 def test_alerts(spark):
     draw = random.Random(4)
     value = lambda: draw.choice([None, float("nan"), 1.0, 2.0, 4.0, 8.0, 9.0, 33.0, 0.0])
