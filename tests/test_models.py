@@ -2,6 +2,7 @@
 
 import collections
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -82,3 +83,26 @@ def test_varied_lists_equal_a_plain_greedy_loop(spark, monkeypatch, limit):
         table(users, "id long, features array<double>"), table(items, "id long, features array<double>"), table(vectors, "movieId long, vec array<double>")
     )
     assert {tuple(r) for r in got.collect()} == want
+
+
+def test_varied_lists_from_a_large_catalogue_take_little_memory(monkeypatch):
+    monkeypatch.setattr(varied, "KINDS_AT_FIRST", 12)
+    draw = np.random.default_rng(4)
+    kinds = np.sort(draw.integers(0, 60, 100_000))
+    vectors = draw.integers(0, 3, (60, 5)) * 1.0
+    vectors[1:] /= np.linalg.norm(vectors[1:] + (vectors[1:].sum(axis=1) == 0)[:, None], axis=1)[:, None]
+    vectors[0] = 0
+    movies = varied._Movies(draw.permutation(100_000), draw.integers(0, 60, (100_000, 4)) / 32, np.unique(kinds, return_index=True)[1], vectors)
+    for a, b in zip(movies.starts, [*movies.starts[1:], 100_000]):
+        movies.ids[a:b].sort()
+    users = draw.integers(0, 30, (128, 4)) / 32
+    tracemalloc.start()
+    best = varied._best_of_kinds(users, movies)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < users.shape[0] * len(movies.ids) * 8 / 5
+    order = np.argsort(movies.ids)
+    for user, own in zip(users[:20], best):
+        scores = (movies.factors @ user).astype(np.float32)
+        want = varied._choose(movies.ids[order], scores[order], vectors[kinds][order], 10)
+        assert [x.tolist() for x in varied._choose_by_kind(user, own, movies, 10)] == [x.tolist() for x in want]
