@@ -7,12 +7,23 @@ near pair without comparing each title with the whole catalogue.
 
 from __future__ import annotations
 
+import functools
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank import session
 from reelrank.functions.scoring import rank_key
 
+# Ship this module's task code with the job, so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MAX_EDITS = 2
 
 
@@ -72,6 +83,8 @@ def _words(text: Column) -> Column:
 
 #: Scores are told apart by six decimals; bounds leave more room than that.
 _ROOM = 1e-5
+#: Bytes of the index that every task gets at once, and of a word of a title in it.
+INDEX_BYTES, _ENTRY_BYTES = 64 << 20, 12
 
 
 def search_titles(wanted: DataFrame, movies: DataFrame, k: int = 15) -> DataFrame:
@@ -82,28 +95,63 @@ def search_titles(wanted: DataFrame, movies: DataFrame, k: int = 15) -> DataFram
     rounded to six decimals, then by movie id. Queries with the same words are
     searched once.
 
-    A query meets only titles that hold one of its telling words (see
-    ``telling_words``), so words like "the" don't pair it with half the catalogue.
+    Every task looks its queries' words up in an index of the titles; large
+    catalogues are searched in several parts. Only titles that hold one of a
+    query's telling words (see ``telling_words``) are ranked, so words like
+    "the" don't bring half the catalogue with them.
     """
     asked = wanted.where("query_title is not null").distinct().withColumn("words", F.array_sort(F.array_distinct(_words(F.col("query_title")))))
     asked = asked.select("query_title", F.array_join("words", " ").alias("words")).where("words <> ''")
     weights = session.scratch_table(word_weights(movies), "search_titles")
-    telling = telling_words(asked.select("words").distinct(), weights, k)
-    # Small tables make very many pairs: titles are dealt to all tasks, as the queries are.
-    titles = weights.repartition(movies.sparkSession.sparkContext.defaultParallelism, "movieId").groupBy("movieId").agg(F.sort_array(F.collect_list(F.struct("word", "weight"))).alias("held"))
-    # A title with several telling words is scored where it meets the first of them.
-    is_first = F.col("word") == F.array_min(F.array_intersect("telling", "held.word"))
-    shared = F.filter("held", lambda w: F.array_contains("every", w["word"]))
-    scored = (
-        titles.select("movieId", "held", F.explode("held.word").alias("word"))
-        .join(telling.select("words", F.split("words", " ").alias("every"), "telling", F.explode("telling").alias("word")), "word").where(is_first)
-        .select("words", "movieId", F.aggregate(shared, F.lit(0.0), lambda total, w: total + w["weight"]).alias("score"))
-    )
+    telling = session.scratch_table(telling_words(asked.select("words").distinct(), weights, k), "search_titles")
+    parts = max(1, -(-weights.count() * _ENTRY_BYTES // INDEX_BYTES))
+    found = [_best_titles(telling, weights.where(F.pmod(F.xxhash64("movieId"), F.lit(parts)) == part), k) for part in range(parts)]
     order = Window.partitionBy("words").orderBy(rank_key(F.col("score")).desc(), "movieId")
-    best = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    best = functools.reduce(DataFrame.union, found).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return asked.join(best, "words").join(movies.select("movieId", "title"), "movieId").select("query_title", "rank", "movieId", "title", "score")
 
 
+def _best_titles(telling: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+    """``words, movieId, score``: the movies in ``weights`` that can be among the ``k`` best of each query."""
+    context = telling.sparkSession.sparkContext
+    table = weights.toArrow().sort_by([("word", "ascending"), ("movieId", "ascending")])
+    words = table["word"].combine_chunks().dictionary_encode()
+    movies, places = np.unique(table["movieId"].to_numpy(), return_inverse=True)
+    ends = np.cumsum(np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))).tolist()
+    held = dict(zip(words.dictionary.to_pylist(), map(slice, [0, *ends], ends)))
+    shared = context.broadcast((movies, held, places.astype(np.int32), table["weight"].to_numpy()))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        movies, held, places, weights = shared.value
+        scores = np.zeros(len(movies))
+        for batch in batches:
+            queries, found = batch.column(0).to_pylist(), [(np.zeros(0, np.int64), np.zeros(0))]
+            for query, most in zip(queries, batch.column(1).to_pylist()):
+                for own in (held[w] for w in query.split(" ") if w in held):
+                    scores[places[own]] += weights[own]
+                met = [places[held[w]] for w in most if w in held]
+                near = _highest(np.concatenate(met), scores, k, len(met)) if met else np.zeros(0, np.int64)
+                found.append((movies[near], scores[near]))
+                scores[:] = 0.0
+            of = np.repeat(np.arange(len(queries)), [len(ids) for ids, _ in found[1:]])
+            ids, best = map(np.concatenate, zip(*found))
+            yield pa.record_batch([batch.column(0).take(pa.array(of)), pa.array(ids), pa.array(best)], names=["words", "movieId", "score"])
+
+    queries = telling.repartition(4 * context.defaultParallelism, "words")
+    return queries.mapInArrow(search, "words string, movieId long, score double")
+
+
+def _highest(met: np.ndarray, scores: np.ndarray, k: int, times: int) -> np.ndarray:
+    """Which of the titles ``met``, each up to so many ``times``, can be among the ``k`` best once scores are rounded."""
+    own, enough = scores[met], min(len(met), k * times)
+    near = np.unique(met[own >= np.partition(own, -enough)[-enough] - _ROOM])
+    near = near[np.lexsort((near, -scores[near]))]
+    own = scores[near]
+    near, own = near[own >= own[min(k, len(own)) - 1] - _ROOM], own[own >= own[min(k, len(own)) - 1] - _ROOM]
+    # Of equal scores only the lowest ids count.
+    return near[np.arange(len(own)) - np.searchsorted(-own, -own) < k]
+
+
 def word_weights(movies: DataFrame) -> DataFrame:
     """``movieId, word, weight``: what each distinct word of each title adds to the score of a query that has it."""
     titles = movies.select("movieId", _words(F.col("title")).alias("words")).withColumn("length", F.size("words"))

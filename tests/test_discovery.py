@@ -120,3 +120,13 @@ def test_title_search_skips_no_title_that_belongs_in_a_list(spark):
     assert len(got) == len(want) and ti.search_titles(frame, catalogue.limit(0)).count() == 0
     telling = ti.telling_words(spark.createDataFrame([("of the w29",)], "words string"), ti.word_weights(catalogue), 1).first().telling
     assert "w29" in telling and "the" not in telling
+
+
+def test_title_search_in_several_parts_finds_the_same(spark, monkeypatch):
+    draw = random.Random(8)
+    title = lambda: " ".join(f"w{int(20 * draw.random() ** 2)}" for _ in range(draw.choice([1, 2, 4])))
+    catalogue = spark.createDataFrame([(i, title()) for i in range(400)], "movieId long, title string")
+    wanted = spark.createDataFrame([(title(),) for _ in range(50)], "query_title string")
+    whole = {tuple(r) for r in ti.search_titles(wanted, catalogue, 6).collect()}
+    monkeypatch.setattr(ti, "INDEX_BYTES", 4000)
+    assert {tuple(r) for r in ti.search_titles(wanted, catalogue, 6).collect()} == whole and whole
