@@ -3,10 +3,11 @@
 A rating is valid when it is present and lies in 0.5..5.0. Among a user's
 valid ratings of one movie the latest wins, and on equal times the higher
 rating, so the result depends only on the set of rows and never on their
-order. Events are hash-partitioned once by ``(userId, movieId)``; within
-that partitioning a first hash aggregate keeps the highest rating per
-exact time, and a second takes the rating of the latest time, which is now
-unique per pair. Both aggregates have fixed-width buffers, so Spark runs
+order. Events are hash-partitioned once by ``(userId, movieId)``, into more
+tasks the more events there are, so that each needs a bounded amount of
+memory. Within that partitioning a first hash aggregate keeps the highest
+rating per exact time, and a second takes the rating of the latest time, which
+is now unique per pair. Both aggregates have fixed-width buffers, so Spark runs
 them as hash aggregates instead of sorting every event.
 """
 
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 MIN_RATING = 0.5
 MAX_RATING = 5.0
+#: Events, about, that one task holds in memory.
+EVENTS_PER_TASK = 1_000_000
 
 
 def is_valid_rating(rating: Column) -> Column:
@@ -24,15 +27,16 @@ def is_valid_rating(rating: Column) -> Column:
     return F.coalesce(rating.between(MIN_RATING, MAX_RATING), F.lit(False))
 
 
+def distinct_ratings(events: DataFrame) -> DataFrame:
+    """``userId, movieId, rated_at, rating``: valid ratings, the highest of each exact time, a pair's all in one task."""
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, -(-events.count() // EVENTS_PER_TASK))
+    valid = events.where(is_valid_rating(F.col("rating"))).repartition(tasks, "userId", "movieId")
+    return valid.groupBy("userId", "movieId", "rated_at").agg(F.max("rating").alias("rating"))
+
+
 def current_ratings(events: DataFrame) -> DataFrame:
     """``userId, movieId, rating, rated_at``: latest valid rating per pair."""
-    per_time = (
-        events.where(is_valid_rating(F.col("rating")))
-        .repartition("userId", "movieId")
-        .groupBy("userId", "movieId", "rated_at")
-        .agg(F.max("rating").alias("rating"))
-    )
-    return per_time.groupBy("userId", "movieId").agg(
+    return distinct_ratings(events).groupBy("userId", "movieId").agg(
         F.max_by("rating", "rated_at").alias("rating"), F.max("rated_at").alias("rated_at")
     )
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelrank import session
 from reelrank.operators import collaborative as co
+from reelrank.operators import ratings as ra
 from reelrank.operators import similarity as si
 from reelrank.operators import trending as tr
 from reelrank.plans import recommender, snapshot, streams
@@ -115,6 +116,14 @@ def test_release_window_is_checked_while_scanning(spark, sf001):
     assert "GreaterThanOrEqual(release_date,2014" in plan
 
 
+def test_more_ratings_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ra, "EVENTS_PER_TASK", 10)
+    events = spark.range(400).selectExpr("id % 40 userId", "id % 9 movieId", "3.0D rating", "timestamp_seconds(id) rated_at")
+    current = ra.current_ratings(events)
+    assert current.rdd.getNumPartitions() == 40
+    assert current.count() == 360
+
+
 def test_blocks_grow_with_the_ratings():
     assert co.als_blocks(1000, 8) == 10
     assert co.als_blocks(10**9, 4000) == 1000
