@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank import session
-from reelrank.operators.ratings import is_valid_rating
+from reelrank.operators.ratings import distinct_ratings, is_valid_rating
 
 #: log2 of the buckets in a day's sketch: estimates are off by 0.8% on average, and exact for small numbers.
 SKETCH_LOG_BUCKETS = 14
 RANGES = (1, 7, 30, 365)
+#: Ratings of a user or movie that one task goes through in order; those with more are divided by day.
+BUSY = 1_000_000
 _DAY = 86_400_000_000
 
 
@@ -35,30 +37,37 @@ def ratings_with_history(events: DataFrame) -> DataFrame:
     null without earlier ratings.
 
     A rating changes its user's sum by what it adds to the pair's former one,
-    so the standing ratings are running sums of changes. They are taken within
-    each day, and over the days' totals.
+    so the standing ratings are running sums of changes. For a user or movie
+    with more than ``BUSY`` ratings they are taken within each day, and over
+    the days' totals.
     """
     pair = Window.partitionBy("userId", "movieId").orderBy("rated_at")
-    rows = (
-        events.where(is_valid_rating(F.col("rating"))).groupBy("userId", "movieId", "rated_at").agg(F.max("rating").alias("rating"))
-        .withColumn("former", F.lag("rating").over(pair))
-        .withColumns({
-            "day": _day(F.col("rated_at")), "time": F.unix_micros("rated_at"), "more": F.col("former").isNull().cast("long"),
-            "change": F.col("rating") - F.coalesce("former", F.lit(0.0)),
-        })
+    former = F.lag("rating").over(pair)
+    rows = distinct_ratings(events.where("userId is not null and movieId is not null and rated_at is not null")).select(
+        "userId", "movieId", F.unix_micros("rated_at").alias("time"), "rating",
+        former.isNull().cast("long").alias("more"), (F.col("rating") - F.coalesce(former, F.lit(0.0))).alias("change"),
     )
-    rows = session.scratch_table(rows.drop("former"), "ratings_with_history")
+    rows = found = session.scratch_table(rows, "ratings_with_history")
     for key, name in (("userId", "user"), ("movieId", "movie")):
-        same_day = Window.partitionBy(key, "day").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+        busy = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BUSY).select(key)
+        busy = session.scratch_table(busy, "ratings_with_history")  # few: each has more than BUSY of all ratings
+        day = _day(F.timestamp_micros("time"))
         earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        totals = rows.groupBy(key, "day").agg(F.sum("more").alias("more"), F.sum("change").alias("change")).select(
-            key, "day", F.sum("more").over(earlier_days).alias("_n"), F.sum("change").over(earlier_days).alias("_sum")
+        totals = (
+            rows.join(F.broadcast(busy), key).groupBy(key, day.alias("day")).agg(F.sum("more").alias("more"), F.sum("change").alias("change"))
+            .select(key, "day", F.sum("more").over(earlier_days).alias("_n"), F.sum("change").over(earlier_days).alias("_sum"))
         )
-        count = F.coalesce(F.sum("more").over(same_day), F.lit(0)) + F.coalesce("_n", F.lit(0))
-        total = F.coalesce(F.sum("change").over(same_day), F.lit(0.0)) + F.coalesce("_sum", F.lit(0.0))
-        rows = rows.join(totals, [key, "day"]).withColumns({f"{name}_ratings": count, f"{name}_mean": total}).drop("_n", "_sum")
-        rows = rows.withColumn(f"{name}_mean", F.try_divide(f"{name}_mean", f"{name}_ratings"))
-    return rows.select("userId", "movieId", "rated_at", "rating", "user_ratings", "user_mean", "movie_ratings", "movie_mean")
+        span = F.when(F.col("_busy"), day)  # null for all ratings of the others
+        found = found.join(F.broadcast(busy.withColumn("_busy", F.lit(True))), key, "left").withColumn("day", span).drop("_busy")
+        before = Window.partitionBy(key, "day").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+        found = found.join(totals, [key, "day"], "left").withColumns({
+            f"{name}_ratings": F.coalesce(F.sum("more").over(before), F.lit(0)) + F.coalesce("_n", F.lit(0)),
+            f"{name}_mean": F.coalesce(F.sum("change").over(before), F.lit(0.0)) + F.coalesce("_sum", F.lit(0.0)),
+        }).drop("_n", "_sum", "day")
+        found = found.withColumn(f"{name}_mean", F.try_divide(f"{name}_mean", f"{name}_ratings"))
+    return found.select(
+        "userId", "movieId", F.timestamp_micros("time").alias("rated_at"), "rating", "user_ratings", "user_mean", "movie_ratings", "movie_mean"
+    )
 
 
 def popularity_alerts(changes: DataFrame, factor: float = 4.0) -> DataFrame:

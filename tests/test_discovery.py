@@ -52,6 +52,22 @@ def test_fans_of_a_popular_movie_are_counted_in_several_cells(spark, monkeypatch
     assert {tuple(r) for r in lt.liked_together(frame, 5).collect()} == whole and len(whole) == 300
 
 
+@pytest.mark.parametrize("busy", [0, 3, 10**6])
+def test_history_of_busy_and_other_users_and_movies(spark, monkeypatch, busy):
+    """Made-up ratings, many at the same time or of the same pair, against a count of what each one could see."""
+    monkeypatch.setattr(hi, "BUSY", busy)
+    rng, start = random.Random(3), dt.datetime(2024, 1, 1)
+    seen = {(rng.randint(1, 6), rng.randint(1, 5) ** 2, start + dt.timedelta(hours=8 * rng.randint(0, 9))): rng.randint(1, 10) / 2 for _ in range(70)}
+    events = spark.createDataFrame([(u, m, r, at) for (u, m, at), r in seen.items()], "userId long, movieId long, rating double, rated_at timestamp_ltz")
+
+    def known(side, key, at):
+        latest = {(u, m): r for (u, m, t), r in sorted(seen.items(), key=lambda x: x[0][2]) if (u, m)[side] == key and t < at}
+        return len(latest), sum(latest.values()) / len(latest) if latest else None
+
+    want = {(u, m, at): (r, *known(0, u, at), *known(1, m, at)) for (u, m, at), r in seen.items()}
+    assert {tuple(r[:3]): tuple(r[3:]) for r in hi.ratings_with_history(events).collect()} == want
+
+
 def test_alerts(spark):
     draw = random.Random(4)
     value = lambda: draw.choice([None, float("nan"), 1.0, 2.0, 4.0, 8.0, 9.0, 33.0, 0.0])
