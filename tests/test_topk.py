@@ -1,5 +1,7 @@
 """The blocked scorer against a brute-force ranking of every pair."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
@@ -106,3 +108,17 @@ def test_equal_vectors_rank_by_id():
     found = topk._winners(queries, topk._item_arrays(items), 0.0).groupby("qid").head(5)
     best = (np.stack(queries["qvec"]) @ vectors.T).argmax(axis=1)
     assert (found["iid"].to_numpy().reshape(-1, 5) == best[:, None] + 3 * np.arange(5)).all()
+
+
+def test_a_query_for_many_items_costs_the_others_no_memory():
+    """Made-up vectors of one length; every twentieth query wants 1000 items, and only the best are held for the others."""
+    rng = np.random.default_rng(11)
+    unit = lambda n: list((v := rng.random((n, 19))) / np.linalg.norm(v, axis=1, keepdims=True))
+    items = topk._item_arrays(pd.DataFrame({"iid": np.arange(20_000), "ivec": unit(20_000), "iexcl": np.nan}))
+    queries = pd.DataFrame({"qid": np.arange(600), "qvec": unit(600), "qk": np.where(np.arange(600) % 20, 15, 1000), "qexcl": np.nan})
+    tracemalloc.start()
+    found = topk._winners(queries, items, 1.5e-6)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found.groupby("qid").size().reindex(queries["qid"]).to_numpy() >= queries["qk"]).all()
+    assert peak < 100 << 20
