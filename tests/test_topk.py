@@ -121,4 +121,4 @@ def test_a_query_for_many_items_costs_the_others_no_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert (found.groupby("qid").size().reindex(queries["qid"]).to_numpy() >= queries["qk"]).all()
-    assert peak < 100 << 20
+    assert peak < 24 << 20
