@@ -97,6 +97,16 @@ def test_similar_all_movies_matches_brute_force(spark):
     assert got == want
 
 
+def test_movies_of_equal_genres_are_scored_once(spark, monkeypatch):
+    """Made-up catalogue: 60 movies of three genre sets, and 40 with one title, which fill the shared lists of theirs."""
+    rows = [(i, f"T{i}", ["Drama", "Action|Drama", "Comedy"][i % 3]) for i in range(60)] + [(100 + i, "Same", ["Horror", "Horror|Horror"][i % 2]) for i in range(40)]
+    movies = spark.createDataFrame(rows, "movieId long, title string, genres string")
+    scored, scorer = [], si.top_k_by_dot
+    monkeypatch.setattr(si, "top_k_by_dot", lambda queries, items, **how: scored.append(queries.count()) or scorer(queries, items, **how))
+    assert si.similar_all_movies(si.movie_vectors(fe.clean_catalogue(movies)), k=5).count() == 100 * 5
+    assert scored == [5, 40]
+
+
 def test_similar_plan_has_no_row_udf(spark, movies):
     si.movie_vectors(fe.clean_catalogue(movies)).createOrReplaceTempView("plan_check_vectors")
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM plan_check_vectors").collect()[0][0]
