@@ -43,6 +43,10 @@ def suggest_titles(wanted: DataFrame, movies: DataFrame, max_edits: int = MAX_ED
     some movie has exactly are left out, as are those with no movie within
     ``max_edits`` insertions, deletions or replacements of a character. Ties go
     to the lowest movie id.
+
+    A title has dozens of parts to look for, far more than its own size lets
+    Spark expect. So titles are dealt out to all tasks before they are cut up,
+    and their parts are never sent to every task.
     """
     parts = max_edits + 1
     asked = (
@@ -58,18 +62,17 @@ def suggest_titles(wanted: DataFrame, movies: DataFrame, max_edits: int = MAX_ED
     keyed = keyed.withColumn("piece", F.substring("near", begin + 1, end - begin))
 
     own = F.length("form")
+    starts = F.filter(F.sequence(begin - max_edits, begin + max_edits), lambda start: start >= 0)
+    piece = lambda start: F.substring(F.col("form"), start + 1, end - begin)
     around = (
-        asked.select("form").distinct()
+        asked.select("form").repartition(wanted.sparkSession.sparkContext.defaultParallelism, "form").distinct()
         .select("form", F.explode(F.sequence(F.greatest(own - max_edits, F.lit(0)), own + max_edits)).alias("length"))
         .select("*", F.explode(F.sequence(F.lit(0), F.lit(max_edits))).alias("part"))
-        .select("*", F.explode(F.sequence(F.lit(-max_edits), F.lit(max_edits))).alias("moved"))
-        .where(begin + F.col("moved") >= 0)
-        .select("form", "length", "part", F.substring("form", begin + F.col("moved") + 1, end - begin).alias("piece"))
-        .distinct()
+        .select("form", "length", "part", F.explode(F.array_distinct(F.transform(starts, piece))).alias("piece"))
     )
     distance = F.levenshtein("form", "near", max_edits)
     nearest = (
-        around.join(keyed, ["length", "part", "piece"])
+        around.hint("merge").join(keyed, ["length", "part", "piece"])
         .withColumn("distance", distance).where(F.col("distance") >= 0)
         .groupBy("form").agg(F.min(F.struct("distance", "movie")).alias("best"))
     )
