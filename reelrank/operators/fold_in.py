@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.operators.ratings import tasks_for
+
 # Ship this module's task code with the job, so executors need not have
 # the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,13 +34,15 @@ def user_factors(ratings: DataFrame, item_factors: DataFrame, reg_param: float =
 
     ``ratings`` has one current ``userId, movieId, rating`` per pair;
     ``item_factors`` has ``id, features``. Ratings of other movies don't count,
-    and users without any that counts have no row.
+    and users without any that counts have no row. A user's ratings meet in one
+    task, so that no task keeps sums for more users than it has ratings of.
     """
     rank = item_factors.agg(F.max(F.size("features"))).first()[0] or 0
     of = [F.col("features")[i].cast("double") for i in range(rank)]
     listed = lambda sums: F.array(*sums).cast("array<double>")
     sums = (
-        ratings.join(item_factors.withColumnRenamed("id", "movieId"), "movieId")
+        ratings.join(item_factors.withColumnRenamed("id", "movieId").hint("shuffle_hash"), "movieId")
+        .repartition(tasks_for(ratings), "userId")
         .groupBy(F.col("userId").alias("id"))
         .agg(
             F.count(F.lit(1)).alias("ratings"),

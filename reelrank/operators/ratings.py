@@ -27,10 +27,14 @@ def is_valid_rating(rating: Column) -> Column:
     return F.coalesce(rating.between(MIN_RATING, MAX_RATING), F.lit(False))
 
 
+def tasks_for(ratings: DataFrame) -> int:
+    """Tasks among which to deal ``ratings`` out, so that each holds a bounded number."""
+    return max(ratings.sparkSession.sparkContext.defaultParallelism, -(-ratings.count() // EVENTS_PER_TASK))
+
+
 def distinct_ratings(events: DataFrame) -> DataFrame:
     """``userId, movieId, rated_at, rating``: valid ratings, the highest of each exact time, a pair's all in one task."""
-    tasks = max(events.sparkSession.sparkContext.defaultParallelism, -(-events.count() // EVENTS_PER_TASK))
-    valid = events.where(is_valid_rating(F.col("rating"))).repartition(tasks, "userId", "movieId")
+    valid = events.where(is_valid_rating(F.col("rating"))).repartition(tasks_for(events), "userId", "movieId")
     return valid.groupBy("userId", "movieId", "rated_at").agg(F.max("rating").alias("rating"))
 
 
