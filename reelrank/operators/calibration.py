@@ -7,6 +7,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank import session
+
 
 def calibrate(scored: DataFrame) -> DataFrame:
     """``als_score, ratings, calibrated`` for every different score in ``scored`` (``als_score, rating``).
@@ -15,6 +17,7 @@ def calibrate(scored: DataFrame) -> DataFrame:
     error to the ratings among all such translations.
     """
     groups = scored.groupBy("als_score").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean"))
+    groups = session.scratch_table(groups, "calibration")  # read several times
     if groups.isEmpty():
         return groups.withColumnRenamed("mean", "calibrated")
     inputs = groups.select("*", array_to_vector(F.array(F.col("als_score").cast("double"))).alias("score"), F.col("ratings").cast("double").alias("weight"))

@@ -82,12 +82,15 @@ def split_factors(factors: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def scored_ratings(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:
-    """``ratings`` whose user and movie have factors, with their dot product as ``als_score``."""
+    """``ratings`` whose user and movie have factors, with their dot product as ``als_score``.
+
+    Tasks hold factors in memory, not ratings, of which there are many more.
+    """
     users = user_factors.select(F.col("id").alias("userId"), F.col("features").alias("_user"))
     items = item_factors.select(F.col("id").alias("movieId"), F.col("features").alias("_item"))
     products = F.zip_with("_user", "_item", lambda a, b: a.cast("double") * b.cast("double"))
     score = F.aggregate(products, F.lit(0.0), lambda total, x: total + x).cast("float")
-    return ratings.join(users, "userId").join(items, "movieId").withColumn("als_score", score).drop("_user", "_item")
+    return ratings.join(users.hint("shuffle_hash"), "userId").join(items.hint("shuffle_hash"), "movieId").withColumn("als_score", score).drop("_user", "_item")
 
 
 def _users_and_items(user_factors: DataFrame, item_factors: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:

@@ -7,7 +7,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from reelrank.operators import calibration, effects, varied
+from reelrank.operators import calibration, collaborative, effects, varied
 
 
 def made_up_ratings(seed, users=40, movies=25):
@@ -61,6 +61,18 @@ def test_calibration_is_the_best_rising_function(spark):
     assert calibration.calibrate(frame.limit(0)).count() == 0
 
 
+def test_ratings_are_scored_without_sorting_them(spark):
+    rated = spark.createDataFrame([(u, m, 3.0) for u in range(9) for m in range(5)], "userId long, movieId long, rating double")
+    factors = spark.createDataFrame([(i, [i / 2, 1.0]) for i in range(8)], "id long, features array<double>")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables that are too large to broadcast
+    try:
+        scored = collaborative.scored_ratings(rated, factors, factors)
+        assert {(r.userId, r.movieId, r.als_score) for r in scored.collect()} == {(u, m, u * m / 4 + 1) for u in range(8) for m in range(5)}
+        assert "Sort" not in scored._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.mark.parametrize("limit", [64 << 20, 4000])
 def test_varied_lists_equal_a_plain_greedy_loop(spark, monkeypatch, limit):
     monkeypatch.setattr(varied, "BROADCAST_BYTES", limit)
