@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank import session
 from reelrank.operators import features as fe
 from reelrank.operators import similarity as si
 
@@ -107,6 +108,26 @@ def test_movies_of_equal_genres_are_scored_once(spark, monkeypatch):
     assert scored == [5, 40]
 
 
+def test_profiles_are_compared_with_each_genre_set_once(spark, monkeypatch):
+    """Made-up catalogue of 200 movies in six genre sets; two of these score alike for the first profile."""
+    genres = ["Drama", "Action|Drama", "Comedy", "Horror", "", "Comedy|Horror|War"]
+    movies = spark.createDataFrame([(i, f"T{i % 90}", genres[i * i % 7 % 6]) for i in range(200)], "movieId long, title string, genres string")
+    vectors = session.scratch_table(si.movie_vectors(fe.clean_catalogue(movies)), "test")
+    vec = {r.movieId: r.vec for r in vectors.collect()}
+    mean = lambda *ids: [sum(x) / len(ids) for x in zip(*(vec[i] for i in ids))]
+    profiles = {1: mean(0, 1), 2: mean(1, 2, 3), 3: [0.0] * len(vec[0]), 4: vec[3]}
+    scored, scorer = [], si.top_k_by_dot
+    monkeypatch.setattr(si, "top_k_by_dot", lambda queries, items, **how: scored.append(items.count()) or scorer(queries, items, **how))
+    got = si.similar_to_profiles(vectors, spark.createDataFrame(list(profiles.items()), "qid long, qvec array<double>"), k=70).collect()
+    want = set()
+    for q, profile in profiles.items():
+        length = sum(x * x for x in profile) ** 0.5 or 1.0
+        scores = {m: round(sum(a * b for a, b in zip(profile, v)) / length, 6) for m, v in vec.items()}
+        want |= {(q, rank, m, scores[m]) for rank, m in enumerate(sorted(vec, key=lambda m: (-scores[m], m))[:70], 1)}
+    assert {(r.qid, r.rank, r.movieId, round(r.content_score, 6)) for r in got} == want
+    assert scored == [vectors.select("signature").distinct().count()]
+
+
 def test_similar_plan_has_no_row_udf(spark, movies):
     si.movie_vectors(fe.clean_catalogue(movies)).createOrReplaceTempView("plan_check_vectors")
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM plan_check_vectors").collect()[0][0]
