@@ -128,6 +128,14 @@ def test_profiles_are_compared_with_each_genre_set_once(spark, monkeypatch):
     assert scored == [vectors.select("signature").distinct().count()]
 
 
+def test_lists_of_similar_movies_score_each_genre_set_once(spark, monkeypatch):
+    movies = spark.createDataFrame([(i, f"T{i}", ["Drama", "Action|Drama", "Comedy"][i % 3]) for i in range(90)], "movieId long, title string, genres string")
+    scored, scorer = [], si.top_k_by_dot
+    monkeypatch.setattr(si, "top_k_by_dot", lambda queries, items, **how: scored.append(items.count()) or scorer(queries, items, **how))
+    assert si.similar_all_movies(si.movie_vectors(fe.clean_catalogue(movies)), k=20).count() == 90 * 20
+    assert scored[0] == 3
+
+
 def test_similar_plan_has_no_row_udf(spark, movies):
     si.movie_vectors(fe.clean_catalogue(movies)).createOrReplaceTempView("plan_check_vectors")
     plan = spark.sql("EXPLAIN FORMATTED SELECT * FROM plan_check_vectors").collect()[0][0]
